@@ -2,8 +2,9 @@
 
 One sketch aggregate per column replaces the multi-stage exact reduction: a single
 shuffle of fixed-size sketches per group, whatever the data volume or key skew. The
-default relative standard deviation of 1% keeps estimates well inside 5%, and the
-sketch counts small cardinalities almost exactly.
+default relative standard deviation of 1.5% gives 2^13 registers (a standard error of
+about 1.15%), so a 5% error bound sits beyond four standard errors; small
+cardinalities are counted almost exactly by the sketch's linear-counting range.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from martlet.functions.columns import channel_group, month_start
 from martlet.operators.kpis import is_purchase
 
-DEFAULT_RSD = 0.01
+DEFAULT_RSD = 0.015
 
 
 def _approx(col, rsd: float):
