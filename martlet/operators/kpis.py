@@ -48,14 +48,18 @@ def session_grain(ev: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     )
 
 
-def kpi_block(reduced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """KPI block per `keys` from rows unique on (keys, user, session) (see session_grain)."""
-    per_user = reduced.groupBy(*keys, "user_pseudo_id").agg(
+def user_grain(reduced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per (keys, user) from session_grain rows: session counts, purchaser flag, revenue."""
+    return reduced.groupBy(*keys, "user_pseudo_id").agg(
         F.count("session_id").alias("sessions"),
         F.count(F.when(F.col("purchase"), F.col("session_id"))).alias("purchase_sessions"),
         F.max("purchase").alias("purchaser"),
         F.sum("revenue").alias("revenue"),
     )
+
+
+def kpi_totals(per_user: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """KPI block per `keys` from rows unique on (keys, user) (see user_grain)."""
     totals = per_user.groupBy(*keys).agg(
         F.sum("sessions").alias("sessions"),
         F.count("user_pseudo_id").alias("users"),
@@ -66,6 +70,11 @@ def kpi_block(reduced: DataFrame, keys: Sequence[str]) -> DataFrame:
     return totals.select(*keys, *kpi_columns())
 
 
+def kpi_block(reduced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """KPI block per `keys` from rows unique on (keys, user, session) (see session_grain)."""
+    return kpi_totals(user_grain(reduced, keys), keys)
+
+
 def kpi_columns() -> list[Column]:
     """The ten KPI columns from sessions, users, purchasers, purchase_sessions, revenue."""
     return [

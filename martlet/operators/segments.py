@@ -21,7 +21,7 @@ from martlet.functions.columns import (
     week_start,
 )
 from martlet.operators.flatten import with_flat
-from martlet.operators.kpis import kpi_block, session_grain
+from martlet.operators.kpis import kpi_block, kpi_totals, session_grain, user_grain
 
 SEGMENT = ["channel_group", "device_category", "user_type"]
 BASE_SUMS = ["sessions", "users", "purchasers", "purchase_sessions", "orders"]
@@ -64,10 +64,15 @@ def label_user_type(reduced: DataFrame) -> DataFrame:
 
 
 def daily_segment_mart(ev: DataFrame) -> DataFrame:
-    """KPI block per (date, device, source, medium, user type); an event counts in its own group."""
+    """KPI block per (date, device, source, medium, user type); an event counts in its own group.
+
+    User type depends on (user, date) only and the date is a key, so it is attached
+    after sessions are reduced per user: the join sees one row per user and group,
+    however many sessions a user opens.
+    """
     keys = ["event_dt", "device_category", "source", "medium"]
-    labelled = label_user_type(session_grain(ev, keys))
-    block = kpi_block(labelled, keys + ["user_type"])
+    labelled = label_user_type(user_grain(session_grain(ev, keys), keys))
+    block = kpi_totals(labelled, keys + ["user_type"])
     return block.select(
         F.col("event_dt").alias("date"),
         "device_category",
