@@ -31,10 +31,18 @@ def _col(c) -> Column:
 def event_param(params="event_params", key: str = "ga_session_id", field: str = "int_value") -> Column:
     """Value field of the first parameter whose key is exactly `key`; NULL when absent.
 
-    A repeated key does not fail the row: later entries are ignored.
+    A repeated key does not fail the row: later entries are ignored. The lookup finds
+    the key's position in the array of keys and reads that element of the value
+    field's array, so it needs no lambda and stays in generated code.
     """
-    matches = F.filter(_col(params), lambda p: p["key"] == F.lit(key))
-    return F.get(matches, 0)["value"][field]
+    arr = _col(params)
+    position = F.array_position(arr["key"], F.lit(key)).cast("int")
+    return F.get(arr["value"][field], position - 1)
+
+
+def has_event_param(params="event_params", key: str = "ga_session_id") -> Column:
+    """Whether any parameter has exactly the key `key`."""
+    return F.array_contains(_col(params)["key"], F.lit(key))
 
 
 def session_key(user="user_pseudo_id", session_number="ga_session_id") -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet import __version__
-from martlet.functions.columns import event_param
+from martlet.functions.columns import event_param, has_event_param
 from martlet.operators import approx, funnels, items, kpis, quality, scorecards, segments, trends
 from martlet.operators.flatten import flatten_events, parse_event_date
 from martlet.plans import marts
@@ -74,7 +74,6 @@ def flatten_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_param_lookup(spark: SparkSession, data_dir: str, key: str = "ga_session_id") -> DataFrame:
     """One parameter looked up by key in every event; the first entry with the key wins."""
     raw = scan_events(spark, events_path(data_dir), START, END)
-    matches = F.filter("event_params", lambda p: p["key"] == F.lit(key))
     return raw.select(
         "event_date",
         "event_timestamp",
@@ -82,8 +81,8 @@ def event_param_lookup(spark: SparkSession, data_dir: str, key: str = "ga_sessio
         "user_pseudo_id",
         "event_bundle_sequence_id",
         F.lit(key).alias("param_key"),
-        F.exists("event_params", lambda p: p["key"] == F.lit(key)).alias("param_present"),
-        F.get(matches, 0)["value"]["string_value"].alias("string_value"),
+        has_event_param("event_params", key).alias("param_present"),
+        event_param("event_params", key, "string_value").alias("string_value"),
         event_param("event_params", key, "int_value").alias("int_value"),
         event_param("event_params", key, "double_value").alias("double_value"),
     )
