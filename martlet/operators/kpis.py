@@ -143,3 +143,8 @@ SELECT month, {KPI_RATIOS_SQL} FROM agg
 """
 )
 
+
+
+def over_daily_mart(body: str) -> str:
+    """Prefix a DuckDB query with the `daily` CTE holding the daily KPI mart."""
+    return f"WITH daily AS ({DAILY_KPI_MART_SQL})\n{body}"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.columns import month_start, ratio_or_null
 from martlet.operators.flatten import with_flat
-from martlet.operators.kpis import is_purchase, purchase_revenue_term
+from martlet.operators.kpis import is_purchase, over_daily_mart, purchase_revenue_term
 
 
 def profile_coverage(ev: DataFrame) -> DataFrame:
@@ -357,3 +357,59 @@ SELECT CAST(date_trunc('month', event_dt) AS DATE) AS month, COUNT(DISTINCT sess
 FROM flat GROUP BY 1
 """
 )
+
+# Reference SQL (DuckDB): one summary row of the daily KPI mart.
+VALIDATE_MART_SUMMARY_SQL = over_daily_mart(
+    """
+SELECT COUNT(*)::BIGINT AS row_count, MIN(date) AS min_date, MAX(date) AS max_date,
+  SUM(sessions)::BIGINT AS sum_daily_sessions, SUM(users)::BIGINT AS sum_daily_users_warning,
+  SUM(orders)::BIGINT AS orders, SUM(revenue)::DOUBLE AS revenue
+FROM daily
+"""
+)
+
+# Reference SQL (DuckDB): daily mart rows summed per month with approximate ratios.
+VALIDATE_MONTHLY_ROLLUP_SQL = over_daily_mart(
+    """
+, s AS (
+  SELECT CAST(date_trunc('month', date) AS DATE) AS month,
+    SUM(sessions)::BIGINT AS sum_daily_sessions, SUM(purchase_sessions)::BIGINT AS sum_daily_purchase_sessions,
+    SUM(orders)::BIGINT AS orders, SUM(revenue)::DOUBLE AS revenue
+  FROM daily GROUP BY 1
+)
+SELECT month, sum_daily_sessions, sum_daily_purchase_sessions, orders, revenue,
+  sum_daily_purchase_sessions::DOUBLE / NULLIF(sum_daily_sessions, 0) AS approx_session_cvr,
+  revenue / NULLIF(orders, 0) AS aov,
+  revenue / NULLIF(sum_daily_sessions, 0) AS approx_revenue_per_session
+FROM s
+"""
+)
+
+# Reference SQL (DuckDB): exact monthly counts from events beside monthly sums of the daily mart.
+VALIDATE_RAW_VS_MART_SQL = over_daily_mart(
+    f"""
+, raw AS ({with_flat('''
+  SELECT CAST(date_trunc('month', event_dt) AS DATE) AS month,
+    COUNT(DISTINCT session_id) AS raw_distinct_sessions,
+    COUNT(DISTINCT user_pseudo_id) AS raw_distinct_users,
+    COUNT(DISTINCT CASE WHEN event_name = 'purchase' THEN user_pseudo_id END) AS raw_purchasers,
+    COUNT(DISTINCT CASE WHEN event_name = 'purchase' THEN session_id END) AS raw_purchase_sessions,
+    COUNT(CASE WHEN event_name = 'purchase' THEN 1 END) AS raw_orders,
+    SUM(CASE WHEN event_name = 'purchase' THEN purchase_revenue ELSE 0 END) AS raw_revenue
+  FROM flat GROUP BY 1''')})
+, mart AS (
+  SELECT CAST(date_trunc('month', date) AS DATE) AS month,
+    SUM(sessions) AS mart_sum_daily_sessions, SUM(users) AS mart_sum_daily_users,
+    SUM(purchasers) AS mart_sum_daily_purchasers, SUM(purchase_sessions) AS mart_sum_daily_purchase_sessions,
+    SUM(orders) AS mart_orders, SUM(revenue) AS mart_revenue
+  FROM daily GROUP BY 1
+)
+SELECT month, raw_distinct_sessions, mart_sum_daily_sessions,
+  mart_sum_daily_sessions - raw_distinct_sessions AS session_diff,
+  raw_distinct_users, mart_sum_daily_users, raw_purchasers, mart_sum_daily_purchasers,
+  raw_purchase_sessions, mart_sum_daily_purchase_sessions,
+  mart_sum_daily_purchase_sessions - raw_purchase_sessions AS purchase_session_diff,
+  raw_orders, mart_orders, raw_revenue, mart_revenue
+FROM raw JOIN mart USING (month)
+"""
+)

@@ -21,7 +21,7 @@ from martlet.functions.columns import (
     week_start,
 )
 from martlet.operators.flatten import with_flat
-from martlet.operators.kpis import kpi_block, kpi_totals, session_grain, user_grain
+from martlet.operators.kpis import KPI_RATIOS_SQL, KPI_SELECT_SQL, kpi_block, kpi_totals, session_grain, user_grain
 
 SEGMENT = ["channel_group", "device_category", "user_type"]
 BASE_SUMS = ["sessions", "users", "purchasers", "purchase_sessions", "orders"]
@@ -340,14 +340,25 @@ def segment_period_deltas(seg: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): the daily segment mart with first-seen user types.
-DAILY_SEGMENT_MART_SQL = with_flat(
-    """
+# Reference SQL (DuckDB): the channel group of a (source, medium) pair, rule by rule.
+CHANNEL_GROUP_SQL = """CASE WHEN medium = 'organic' THEN 'Organic Search'
+       WHEN medium IN ('cpc', 'ppc', 'paidsearch') THEN 'Paid Search'
+       WHEN medium = 'email' THEN 'Email' WHEN medium = 'referral' THEN 'Referral'
+       WHEN medium = 'affiliate' THEN 'Affiliate'
+       WHEN source = '(direct)' OR medium = '(none)' THEN 'Direct' ELSE 'Other' END"""
+
+# Reference SQL (DuckDB): flat events labelled with first-seen user type (over the whole range).
+_LABELLED_SQL = """
 , fs AS (SELECT user_pseudo_id, MIN(event_dt) AS first_seen_date FROM flat WHERE user_pseudo_id IS NOT NULL GROUP BY 1)
 , lab AS (
   SELECT f.*, CASE WHEN f.event_dt = fs.first_seen_date THEN 'New' ELSE 'Returning' END AS user_type
   FROM flat f LEFT JOIN fs USING (user_pseudo_id)
-), agg AS (
+)"""
+
+# Reference SQL (DuckDB): the daily segment mart with first-seen user types.
+DAILY_SEGMENT_MART_SQL = with_flat(
+    f"""{_LABELLED_SQL}
+, agg AS (
   SELECT event_dt AS date, device_category, source, medium, user_type,
     COUNT(DISTINCT session_id) AS sessions,
     COUNT(DISTINCT user_pseudo_id) AS users,
@@ -357,11 +368,7 @@ DAILY_SEGMENT_MART_SQL = with_flat(
   FROM lab GROUP BY 1, 2, 3, 4, 5
 )
 SELECT date, device_category, source, medium, source || ' / ' || medium AS source_medium,
-  CASE WHEN medium = 'organic' THEN 'Organic Search'
-       WHEN medium IN ('cpc', 'ppc', 'paidsearch') THEN 'Paid Search'
-       WHEN medium = 'email' THEN 'Email' WHEN medium = 'referral' THEN 'Referral'
-       WHEN medium = 'affiliate' THEN 'Affiliate'
-       WHEN source = '(direct)' OR medium = '(none)' THEN 'Direct' ELSE 'Other' END AS channel_group,
+  {CHANNEL_GROUP_SQL} AS channel_group,
   user_type, sessions, users, purchasers, purchase_sessions, purchase_sessions AS orders, revenue,
   purchase_sessions::DOUBLE / NULLIF(sessions, 0) AS session_cvr,
   purchasers::DOUBLE / NULLIF(users, 0) AS user_cvr,
@@ -378,14 +385,65 @@ USER_FIRST_SEEN_SQL = with_flat(
 
 # Reference SQL (DuckDB): distinct (source, medium) pairs with channel labels.
 CHANNEL_MAPPING_SQL = with_flat(
-    """
+    f"""
 SELECT source, medium, source || ' / ' || medium AS source_medium,
-  CASE WHEN medium = 'organic' THEN 'Organic Search'
-       WHEN medium IN ('cpc', 'ppc', 'paidsearch') THEN 'Paid Search'
-       WHEN medium = 'email' THEN 'Email' WHEN medium = 'referral' THEN 'Referral'
-       WHEN medium = 'affiliate' THEN 'Affiliate'
-       WHEN source = '(direct)' OR medium = '(none)' THEN 'Direct' ELSE 'Other' END AS channel_group,
+  {CHANNEL_GROUP_SQL} AS channel_group,
   COUNT(*) AS events
 FROM flat GROUP BY source, medium
 """
 )
+
+
+def over_segment_mart(body: str) -> str:
+    """Prefix a DuckDB query with the `seg` CTE holding the daily segment mart."""
+    return f"WITH seg AS ({DAILY_SEGMENT_MART_SQL})\n{body}"
+
+
+_SEGMENT_SUMS_SQL = """
+  COALESCE(SUM(sessions), 0)::BIGINT AS sessions, COALESCE(SUM(users), 0)::BIGINT AS users,
+  COALESCE(SUM(purchasers), 0)::BIGINT AS purchasers, COALESCE(SUM(purchase_sessions), 0)::BIGINT AS purchase_sessions,
+  COALESCE(SUM(orders), 0)::BIGINT AS orders, COALESCE(SUM(revenue), 0)::DOUBLE AS revenue
+"""
+
+# Reference SQL (DuckDB): daily segment rows summed per month and segment, ratios 0 on 0.
+SEGMENT_KPIS_SQL = over_segment_mart(
+    f"""
+, s AS (
+  SELECT CAST(date_trunc('month', date) AS DATE) AS month, channel_group, device_category, user_type, {_SEGMENT_SUMS_SQL}
+  FROM seg GROUP BY 1, 2, 3, 4
+)
+SELECT month, channel_group, device_category, user_type, sessions, users, purchasers, purchase_sessions, orders, revenue,
+  COALESCE(purchase_sessions::DOUBLE / NULLIF(sessions, 0), 0) AS session_cvr,
+  COALESCE(purchasers::DOUBLE / NULLIF(users, 0), 0) AS user_cvr,
+  COALESCE(revenue / NULLIF(purchase_sessions, 0), 0) AS aov,
+  COALESCE(revenue / NULLIF(sessions, 0), 0) AS revenue_per_session
+FROM s
+"""
+)
+
+# Reference SQL (DuckDB): daily segment rows summed per date and segment, ratios 0 on 0.
+SEGMENT_DAILY_SERIES_SQL = over_segment_mart(
+    f"""
+, s AS (
+  SELECT date, channel_group, device_category, user_type, {_SEGMENT_SUMS_SQL}
+  FROM seg GROUP BY 1, 2, 3, 4
+)
+SELECT date, channel_group, device_category, user_type, sessions, purchase_sessions, orders, revenue,
+  COALESCE(purchase_sessions::DOUBLE / NULLIF(sessions, 0), 0) AS session_cvr,
+  COALESCE(revenue / NULLIF(purchase_sessions, 0), 0) AS aov,
+  COALESCE(revenue / NULLIF(sessions, 0), 0) AS revenue_per_session
+FROM s
+"""
+)
+
+# Reference SQL (DuckDB): exact monthly KPIs per segment, recounted from labelled events.
+MONTHLY_SEGMENT_KPIS_SQL = with_flat(
+    f"""{_LABELLED_SQL}
+, agg AS (
+  SELECT CAST(date_trunc('month', event_dt) AS DATE) AS month, {CHANNEL_GROUP_SQL} AS channel_group,
+    device_category, user_type, {KPI_SELECT_SQL}
+  FROM lab GROUP BY 1, 2, 3, 4
+)
+SELECT month, channel_group, device_category, user_type, {KPI_RATIOS_SQL} FROM agg
+"""
+)

@@ -19,6 +19,7 @@ from martlet.functions.columns import (
     weekday_index,
     weekday_name,
 )
+from martlet.operators.kpis import over_daily_mart
 from martlet.operators.segments import _date
 
 ROLLUP_MEASURES = ["sessions", "orders", "revenue", "purchase_sessions"]
@@ -208,3 +209,64 @@ def calendar_attributes(df: DataFrame, date: str = "date") -> DataFrame:
         weekday_name(d).alias("weekday_name"),
         week_of_month(d).alias("week_of_month"),
     )
+
+
+# Reference SQL (DuckDB): summed daily rows with ratios that are 0 on a 0 denominator.
+_ROLLUP_SUMS_SQL = """
+  COALESCE(SUM(sessions), 0)::BIGINT AS sessions,
+  COALESCE(SUM(orders), 0)::BIGINT AS orders,
+  COALESCE(SUM(revenue), 0)::DOUBLE AS revenue,
+  COALESCE(SUM(purchase_sessions), 0)::BIGINT AS purchase_sessions
+"""
+_ROLLUP_RATIOS_SQL = """
+  sessions, orders, revenue, purchase_sessions,
+  COALESCE(purchase_sessions::DOUBLE / NULLIF(sessions, 0), 0) AS session_cvr,
+  COALESCE(revenue / NULLIF(purchase_sessions, 0), 0) AS aov
+"""
+
+# Reference SQL (DuckDB): totals of every daily mart row.
+PERIOD_TOTALS_SQL = over_daily_mart(
+    f"""
+, s AS (SELECT {_ROLLUP_SUMS_SQL} FROM daily)
+SELECT {_ROLLUP_RATIOS_SQL} FROM s
+"""
+)
+
+# Reference SQL (DuckDB): daily rows summed per ISO (Monday-start) week.
+WEEKLY_ROLLUP_SQL = over_daily_mart(
+    f"""
+, s AS (SELECT CAST(date_trunc('week', date) AS DATE) AS week_start, {_ROLLUP_SUMS_SQL} FROM daily GROUP BY 1)
+SELECT week_start, {_ROLLUP_RATIOS_SQL} FROM s
+"""
+)
+
+# Reference SQL (DuckDB): daily rows summed per calendar month.
+MONTHLY_ROLLUP_SQL = over_daily_mart(
+    f"""
+, s AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, {_ROLLUP_SUMS_SQL} FROM daily GROUP BY 1)
+SELECT month, {_ROLLUP_RATIOS_SQL} FROM s
+"""
+)
+
+# Reference SQL (DuckDB): mean daily revenue per weekday over all mart rows, seven rows.
+WEEKDAY_SEASONALITY_SQL = over_daily_mart(
+    """
+, w AS (SELECT * FROM (VALUES (0, 'Mon'), (1, 'Tue'), (2, 'Wed'), (3, 'Thu'), (4, 'Fri'), (5, 'Sat'), (6, 'Sun'))
+        AS t(weekday, weekday_name))
+, d AS (SELECT isodow(date) - 1 AS weekday, COUNT(*) AS days, AVG(COALESCE(revenue, 0)) AS avg_revenue
+        FROM daily GROUP BY 1)
+SELECT w.weekday::INT AS weekday, w.weekday_name, COALESCE(d.days, 0)::BIGINT AS days,
+  COALESCE(d.avg_revenue, 0)::DOUBLE AS avg_revenue
+FROM w LEFT JOIN d USING (weekday)
+"""
+)
+
+# Reference SQL (DuckDB): calendar labels of each mart date.
+CALENDAR_ATTRIBUTES_SQL = over_daily_mart(
+    """
+SELECT date, strftime(date, '%Y-%m') AS month_key, CAST(date_trunc('week', date) AS DATE) AS week_start,
+  (isodow(date) - 1)::INT AS weekday, strftime(date, '%a') AS weekday_name,
+  ((day(date) - 1) // 7 + 1)::INT AS week_of_month
+FROM daily
+"""
+)

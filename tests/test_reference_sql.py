@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from martlet.operators import funnels, items, kpis, quality, segments
+from martlet.operators import funnels, items, kpis, quality, segments, trends
 from martlet.plans import jobs
 from tests.compare import assert_same_rows
 
@@ -48,6 +48,32 @@ CASES = [
     ),
     ("dq_revenue_reconciliation", jobs.dq_revenue_reconciliation, quality.DQ_REVENUE_RECONCILIATION_SQL, ["month"]),
     ("dq_session_grain", jobs.dq_session_grain, quality.DQ_SESSION_GRAIN_SQL, ["month"]),
+    ("validate_mart_summary", jobs.validate_mart_summary, quality.VALIDATE_MART_SUMMARY_SQL, []),
+    ("validate_monthly_rollup", jobs.validate_monthly_rollup, quality.VALIDATE_MONTHLY_ROLLUP_SQL, ["month"]),
+    ("validate_raw_vs_mart", jobs.validate_raw_vs_mart, quality.VALIDATE_RAW_VS_MART_SQL, ["month"]),
+    (
+        "monthly_segment_kpis",
+        jobs.monthly_segment_kpis,
+        segments.MONTHLY_SEGMENT_KPIS_SQL,
+        ["month", "channel_group", "device_category", "user_type"],
+    ),
+    (
+        "segment_kpis",
+        jobs.segment_kpis,
+        segments.SEGMENT_KPIS_SQL,
+        ["month", "channel_group", "device_category", "user_type"],
+    ),
+    (
+        "segment_daily_series",
+        jobs.segment_daily_series,
+        segments.SEGMENT_DAILY_SERIES_SQL,
+        ["date", "channel_group", "device_category", "user_type"],
+    ),
+    ("period_totals", jobs.period_totals, trends.PERIOD_TOTALS_SQL, []),
+    ("weekly_rollup", jobs.weekly_rollup, trends.WEEKLY_ROLLUP_SQL, ["week_start"]),
+    ("monthly_rollup", jobs.monthly_rollup, trends.MONTHLY_ROLLUP_SQL, ["month"]),
+    ("weekday_seasonality", jobs.weekday_seasonality, trends.WEEKDAY_SEASONALITY_SQL, ["weekday"]),
+    ("calendar_attributes", jobs.calendar_attributes, trends.CALENDAR_ATTRIBUTES_SQL, ["date"]),
 ]
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
