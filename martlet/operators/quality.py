@@ -137,6 +137,36 @@ def dq_session_grain(ev: DataFrame) -> DataFrame:
     return counts.select("month", "sessions", "events", ratio_or_null("events", "sessions").alias("events_per_session"))
 
 
+def dq_cross_day_sessions(ev: DataFrame) -> DataFrame:
+    """Per month: sessions seen on more than one date, and the extra counts they cause.
+
+    The daily marts count a session once on every date it has events, so summed daily
+    sessions exceed the month's distinct sessions by `extra_daily_counts`. Sessions are
+    reduced to (month, session, date) and then (month, session) rows, each step with
+    a partial aggregate before its shuffle, so one very long session never sends its
+    events to one task. Events without a session are left out, as in the marts.
+    """
+    days = (
+        ev.where(F.col("session_id").isNotNull())
+        .select(month_start("event_dt").alias("month"), "session_id", "event_dt")
+        .distinct()
+    )
+    per_session = days.groupBy("month", "session_id").agg(F.count(F.lit(1)).alias("dates"))
+    counts = per_session.groupBy("month").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("dates") > 1).alias("cross_day_sessions"),
+        F.sum("dates").cast("long").alias("session_days"),
+    )
+    return counts.select(
+        "month",
+        "sessions",
+        "cross_day_sessions",
+        "session_days",
+        (F.col("session_days") - F.col("sessions")).alias("extra_daily_counts"),
+        ratio_or_null("cross_day_sessions", "sessions").alias("cross_day_share"),
+    )
+
+
 def validate_mart_summary(daily: DataFrame) -> DataFrame:
     """Row count, date bounds and summed measures of the daily KPI mart: one row."""
     return daily.agg(
@@ -413,3 +443,17 @@ SELECT month, raw_distinct_sessions, mart_sum_daily_sessions,
 FROM raw JOIN mart USING (month)
 """
 )
+
+# Reference SQL (DuckDB): sessions per month by the number of dates they span.
+DQ_CROSS_DAY_SESSIONS_SQL = with_flat(
+    """
+, per_session AS (
+  SELECT CAST(date_trunc('month', event_dt) AS DATE) AS month, session_id, COUNT(DISTINCT event_dt) AS dates
+  FROM flat WHERE session_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT month, COUNT(*) AS sessions, COUNT(*) FILTER (WHERE dates > 1) AS cross_day_sessions,
+  SUM(dates)::BIGINT AS session_days, SUM(dates)::BIGINT - COUNT(*) AS extra_daily_counts,
+  (COUNT(*) FILTER (WHERE dates > 1))::DOUBLE / NULLIF(COUNT(*), 0) AS cross_day_share
+FROM per_session GROUP BY 1
+"""
+)

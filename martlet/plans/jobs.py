@@ -250,6 +250,10 @@ def dq_session_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dq_session_grain(flat(spark, data_dir))
 
 
+def dq_cross_day_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dq_cross_day_sessions(flat(spark, data_dir))
+
+
 def validate_mart_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validate_mart_summary(daily_mart(spark, data_dir))
 

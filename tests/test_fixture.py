@@ -136,3 +136,14 @@ def test_revenue_identity(ev):
     for r in kpis.daily_kpi_mart(ev).collect():
         if r["purchase_sessions"]:
             assert r["sessions"] * r["session_cvr"] * r["aov"] == pytest.approx(r["revenue"])
+
+
+def test_cross_day_sessions(ev):
+    rows = by(quality.dq_cross_day_sessions(ev), "month")
+    # b-1 has events on 12-30 and 12-31; a-1 on 12-30 only.
+    dec = rows[D(2020, 12, 1)]
+    assert (dec["sessions"], dec["cross_day_sessions"], dec["session_days"], dec["extra_daily_counts"]) == (2, 1, 3, 1)
+    assert dec["cross_day_share"] == pytest.approx(0.5)
+    # January: a-2 and c-4; events without a session key are left out.
+    jan = rows[D(2021, 1, 1)]
+    assert (jan["sessions"], jan["cross_day_sessions"], jan["session_days"], jan["extra_daily_counts"]) == (2, 0, 2, 0)

@@ -48,6 +48,7 @@ CASES = [
     ),
     ("dq_revenue_reconciliation", jobs.dq_revenue_reconciliation, quality.DQ_REVENUE_RECONCILIATION_SQL, ["month"]),
     ("dq_session_grain", jobs.dq_session_grain, quality.DQ_SESSION_GRAIN_SQL, ["month"]),
+    ("dq_cross_day_sessions", jobs.dq_cross_day_sessions, quality.DQ_CROSS_DAY_SESSIONS_SQL, ["month"]),
     ("validate_mart_summary", jobs.validate_mart_summary, quality.VALIDATE_MART_SUMMARY_SQL, []),
     ("validate_monthly_rollup", jobs.validate_monthly_rollup, quality.VALIDATE_MONTHLY_ROLLUP_SQL, ["month"]),
     ("validate_raw_vs_mart", jobs.validate_raw_vs_mart, quality.VALIDATE_RAW_VS_MART_SQL, ["month"]),
