@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.columns import channel_group, month_start
-from martlet.operators.kpis import is_purchase
+from martlet.operators.touches import is_purchase
 
 DEFAULT_RSD = 0.015
 

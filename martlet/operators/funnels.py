@@ -7,28 +7,19 @@ funnel is cumulative: a step needs every earlier step, in any order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.columns import channel_group, month_start, ratio_or_null, source_medium
 from martlet.operators.flatten import with_flat
+from martlet.operators.touches import FIRST_TS, FLAG_EVENTS, event_touches
 
-FLAG_EVENTS = {
-    "has_session_start": "session_start",
-    "has_view_item": "view_item",
-    "has_add_to_cart": "add_to_cart",
-    "has_begin_checkout": "begin_checkout",
-    "has_purchase": "purchase",
-}
 FUNNEL_STEPS = ["has_view_item", "has_add_to_cart", "has_begin_checkout", "has_purchase"]
 
 
-def _flag(event: str) -> Column:
-    return F.max(F.coalesce(F.col("event_name") == F.lit(event), F.lit(False)))
-
-
 def session_periods(ev: DataFrame, period: str = "day", attribute: bool = True) -> DataFrame:
-    """One row per (period start, session_id) of events that have a session key.
+    """One row per (period start, session_id) of events (or session touches) that have
+    a session key.
 
     With `attribute`, source and medium come from the earliest event by timestamp
     (ties: smallest (source, medium) pair) and device_category from the earliest event
@@ -40,15 +31,14 @@ def session_periods(ev: DataFrame, period: str = "day", attribute: bool = True)
     aggs = []
     if attribute:
         aggs += [
-            F.min(F.struct("event_timestamp", "source", "medium")).alias("_first_touch"),
-            F.min(
-                F.when(
-                    F.col("device_category").isNotNull(), F.struct("event_timestamp", "device_category")
-                )
-            ).alias("_first_device"),
+            F.min(F.struct(FIRST_TS, "source", "medium")).alias("_first_touch"),
+            F.min(F.when(F.col("device_category").isNotNull(), F.struct(FIRST_TS, "device_category"))).alias(
+                "_first_device"
+            ),
         ]
-    aggs += [_flag(event).alias(flag) for flag, event in FLAG_EVENTS.items()]
-    grouped = ev.where(F.col("session_id").isNotNull()).groupBy(period_col.alias(name), "session_id").agg(*aggs)
+    aggs += [F.max(flag).alias(flag) for flag in FLAG_EVENTS]
+    touches = event_touches(ev).where(F.col("session_id").isNotNull())
+    grouped = touches.groupBy(period_col.alias(name), "session_id").agg(*aggs)
     dims = []
     if attribute:
         dims = [

@@ -20,31 +20,15 @@ from pyspark.sql import functions as F
 
 from martlet.functions.columns import month_start, ratio_or_null
 from martlet.operators.flatten import with_flat
-
-
-PURCHASE = "purchase"
-
-
-def is_purchase(name="event_name") -> Column:
-    """True for events named exactly 'purchase', False otherwise (NULL names included)."""
-    c = F.col(name) if isinstance(name, str) else name
-    return F.coalesce(c == F.lit(PURCHASE), F.lit(False))
-
-
-def purchase_revenue_term() -> Column:
-    """Revenue an event adds: its purchase revenue on purchases, 0 on other events.
-
-    A purchase with NULL revenue adds nothing, so a sum is NULL only when every row
-    is such a purchase.
-    """
-    return F.when(is_purchase(), F.col("purchase_revenue")).otherwise(F.lit(0.0))
+from martlet.operators.touches import TOUCH_PURCHASE, TOUCH_REVENUE, event_touches
 
 
 def session_grain(ev: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
-    """Reduce flat events to one row per (keys, user, session): purchase flag and revenue."""
-    return ev.groupBy(*keys, "user_pseudo_id", "session_id").agg(
-        F.max(is_purchase()).alias("purchase"),
-        F.sum(purchase_revenue_term()).alias("revenue"),
+    """Reduce flat events or session touches to one row per (keys, user, session):
+    purchase flag and revenue."""
+    return event_touches(ev).groupBy(*keys, "user_pseudo_id", "session_id").agg(
+        F.max(TOUCH_PURCHASE).alias("purchase"),
+        F.sum(TOUCH_REVENUE).alias("revenue"),
     )
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from martlet.functions.columns import month_start, ratio_or_null
 from martlet.operators.flatten import with_flat
-from martlet.operators.kpis import is_purchase, over_daily_mart, purchase_revenue_term
+from martlet.operators.kpis import over_daily_mart
+from martlet.operators.touches import is_purchase, purchase_revenue_term
 
 
 def profile_coverage(ev: DataFrame) -> DataFrame:

@@ -268,9 +268,9 @@ def validate_raw_vs_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_marts_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five marts from one scan: the flat events are staged once in the shared folder,
+    """Five marts from one scan: session touches are staged once in the shared folder,
     so the nested export is read once rather than once per mart."""
-    ev = marts.stage_flat_events(flat(spark, data_dir))
+    ev = marts.stage_session_touches(flat(spark, data_dir))
     return quality.validate_marts_consistency(
         kpis.daily_kpi_mart(ev),
         kpis.monthly_kpi_mart(ev),

@@ -1,10 +1,10 @@
 """Building, resuming and upserting the six marts as versioned tables.
 
-A build scans the shards of its date range once, stages the flat events as Parquet
-in the shared checkpoint folder (cutting the lineage, so a lost executor re-reads
-the stage instead of re-scanning the nested export), then writes each mart as a new
-committed version. The current-month scorecard reads the monthly mart just written.
-Every build is recorded with its parameters, so a stopped build can be finished:
+A build scans the shards of its date range once, groups the events into session
+touches and stages those as Parquet in the shared checkpoint folder (cutting the
+lineage, so a lost executor re-reads the stage instead of re-scanning the nested
+export), then writes each mart from the stage as a new committed version. The
+current-month scorecard reads the monthly mart just written. Every build is recorded with its parameters, so a stopped build can be finished:
 marts the stopped run committed stay, the others are built again under the same
 build id, and anything a stopped write left behind is never referenced.
 """
@@ -22,6 +22,7 @@ from martlet.operators.funnels import daily_funnel_mart, monthly_funnel_mart
 from martlet.operators.kpis import daily_kpi_mart, monthly_kpi_mart
 from martlet.operators.scorecards import current_month_kpi_mart
 from martlet.operators.segments import daily_segment_mart
+from martlet.operators.touches import session_touches
 from martlet.schemas import DAILY_KPI_SCHEMA, EVENT_SCHEMA, MONTHLY_KPI_SCHEMA
 from martlet.sources.tables import (
     current_records,
@@ -49,17 +50,6 @@ EVENT_MART_BUILDERS = {
 }
 # The daily KPI mart is partitioned by date so re-exported dates can be upserted alone.
 PARTITION_COLUMNS = {"daily_kpi_mart": "date"}
-STAGE_COLUMNS = [
-    "event_dt",
-    "event_timestamp",
-    "user_pseudo_id",
-    "event_name",
-    "device_category",
-    "source",
-    "medium",
-    "purchase_revenue",
-    "session_id",
-]
 BUILD_LOG = "_builds"
 BUILD_LOG_SCHEMA = T.StructType(
     [T.StructField("build", T.StringType()), T.StructField("params", T.StringType())]
@@ -75,12 +65,19 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def stage_flat_events(ev: DataFrame, stage_root: str | None = None) -> DataFrame:
-    """Write the flat events the marts read as Parquet in a fresh shared folder; read back."""
+def stage_session_touches(ev: DataFrame, stage_root: str | None = None) -> DataFrame:
+    """Group flat events into session touches, write them as Parquet in a fresh shared
+    folder and read them back.
+
+    Every event mart is combined from touches (see `martlet.operators.touches`), and
+    touches are far fewer than events, so the marts read a small staged table rather
+    than the nested export. The written table cuts the lineage: a lost executor
+    re-reads the stage instead of re-scanning the export.
+    """
     spark = ev.sparkSession
     root = stage_root or f"{shared_folder(spark)}/martlet-stage"
     folder = f"{root}/{new_version_id()}"
-    staged = ev.select(*STAGE_COLUMNS)
+    staged = session_touches(ev)
     staged.write.mode("errorifexists").parquet(folder)
     return spark.read.schema(staged.schema).parquet(folder)
 
@@ -120,7 +117,7 @@ def _build(
 ) -> None:
     event_marts = [n for n in names if n in EVENT_MART_BUILDERS]
     if event_marts:
-        ev = stage_flat_events(flatten_events(raw), stage_root)
+        ev = stage_session_touches(flatten_events(raw), stage_root)
         for name in event_marts:
             write_table(EVENT_MART_BUILDERS[name](ev), f"{target}/{name}", PARTITION_COLUMNS.get(name), build)
     if "current_month_kpi_mart" in names:

@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 
 from martlet import __version__
 from martlet.operators.flatten import flatten_events
-from martlet.operators.funnels import FLAG_EVENTS
-from martlet.operators.kpis import is_purchase, kpi_block, session_grain
+from martlet.operators.kpis import kpi_block, session_grain
+from martlet.operators.touches import FLAG_EVENTS, is_purchase
 from martlet.schemas import DAILY_KPI_SCHEMA, EVENT_SCHEMA
 from martlet.sources.tables import current_records, read_table, replace_partitions, write_table
 
