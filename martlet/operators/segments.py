@@ -295,6 +295,7 @@ def segment_drill_down(series: DataFrame, risk: DataFrame, month) -> DataFrame:
     cond = [series[c].eqNullSafe(top[f"_t_{c}"]) for c in SEGMENT]
     start = _date(month)
     rows = series.where((F.col("date") >= start) & (F.col("date") < F.add_months(start, 1)))
+    # Ranks come from row_number, so `top` holds at most one row: safe to broadcast.
     return rows.join(F.broadcast(top), cond, "left_semi")
 
 
