@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.functions.columns import event_param, month_start, session_key
+from martlet.functions.columns import event_param, month_start, relative_change, session_key
 from martlet.operators.flatten import parse_event_date
+from martlet.operators.segments import _date
+
+CHANGE_MEASURES = ["item_views", "cart_adds", "purchase_sessions", "item_revenue"]
 
 
 def item_category_kpis(raw: DataFrame) -> DataFrame:
@@ -32,6 +35,37 @@ def item_category_kpis(raw: DataFrame) -> DataFrame:
     )
 
 
+def item_category_change(categories: DataFrame, month) -> DataFrame:
+    """Each item category's measures in `month` and the month before, with changes.
+
+    Reads item_category_kpis rows. One row per category with rows in either month; a
+    measure a category lacks in a month counts as 0. `<measure>_change` is relative
+    (NULL when the previous value is 0) and `item_revenue_delta` is the revenue
+    difference, for ranking categories by what they gained or lost. The two months
+    are pivoted with conditional sums over the per-category rows, so no join.
+    """
+    cur = _date(month)
+    prev = F.add_months(cur, -1)
+    rows = categories.where(F.col("month").isin(cur, prev))
+    is_cur = F.col("month") == cur
+
+    def total(measure: str, current: bool):
+        picked = F.when(is_cur if current else ~is_cur, F.col(measure))
+        return F.coalesce(F.sum(picked), F.lit(0)).alias(f"{'current' if current else 'previous'}_{measure}")
+
+    sums = rows.groupBy("item_category").agg(*[total(m, c) for m in CHANGE_MEASURES for c in (True, False)])
+    cols = []
+    for m in CHANGE_MEASURES:
+        kind = "double" if m == "item_revenue" else "long"
+        cols += [
+            F.col(f"current_{m}").cast(kind).alias(f"current_{m}"),
+            F.col(f"previous_{m}").cast(kind).alias(f"previous_{m}"),
+            relative_change(f"current_{m}", f"previous_{m}").alias(f"{m}_change"),
+        ]
+    delta = (F.col("current_item_revenue") - F.col("previous_item_revenue")).cast("double")
+    return sums.select("item_category", *cols, delta.alias("item_revenue_delta"))
+
+
 # Reference SQL (DuckDB): product entries paired with their events, per month and category.
 ITEM_CATEGORY_KPIS_SQL = f"""
 WITH e AS (
@@ -50,3 +84,29 @@ SELECT month, item.item_category AS item_category,
 FROM e GROUP BY 1, 2
 """
 
+
+# Reference SQL (DuckDB): January 2021 against December 2020 per item category.
+ITEM_CATEGORY_CHANGE_SQL = f"""
+WITH k AS ({ITEM_CATEGORY_KPIS_SQL}),
+s AS (
+  SELECT item_category,
+    COALESCE(SUM(item_views) FILTER (WHERE month = DATE '2021-01-01'), 0) AS cv,
+    COALESCE(SUM(item_views) FILTER (WHERE month = DATE '2020-12-01'), 0) AS pv,
+    COALESCE(SUM(cart_adds) FILTER (WHERE month = DATE '2021-01-01'), 0) AS cc,
+    COALESCE(SUM(cart_adds) FILTER (WHERE month = DATE '2020-12-01'), 0) AS pc,
+    COALESCE(SUM(purchase_sessions) FILTER (WHERE month = DATE '2021-01-01'), 0) AS cp,
+    COALESCE(SUM(purchase_sessions) FILTER (WHERE month = DATE '2020-12-01'), 0) AS pp,
+    COALESCE(SUM(item_revenue) FILTER (WHERE month = DATE '2021-01-01'), 0) AS cr,
+    COALESCE(SUM(item_revenue) FILTER (WHERE month = DATE '2020-12-01'), 0) AS pr
+  FROM k WHERE month IN (DATE '2021-01-01', DATE '2020-12-01') GROUP BY 1
+)
+SELECT item_category,
+  cv::BIGINT AS current_item_views, pv::BIGINT AS previous_item_views, (cv - pv)::DOUBLE / NULLIF(pv, 0) AS item_views_change,
+  cc::BIGINT AS current_cart_adds, pc::BIGINT AS previous_cart_adds, (cc - pc)::DOUBLE / NULLIF(pc, 0) AS cart_adds_change,
+  cp::BIGINT AS current_purchase_sessions, pp::BIGINT AS previous_purchase_sessions,
+  (cp - pp)::DOUBLE / NULLIF(pp, 0) AS purchase_sessions_change,
+  cr::DOUBLE AS current_item_revenue, pr::DOUBLE AS previous_item_revenue,
+  (cr - pr)::DOUBLE / NULLIF(pr, 0) AS item_revenue_change,
+  (cr - pr)::DOUBLE AS item_revenue_delta
+FROM s
+"""

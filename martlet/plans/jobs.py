@@ -211,6 +211,10 @@ def item_category_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.item_category_kpis(scan_events(spark, events_path(data_dir), START, END))
 
 
+def item_category_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return items.item_category_change(item_category_kpis(spark, data_dir), MONTH)
+
+
 # ---- profiling, quality and validation -------------------------------------------------
 
 

@@ -29,6 +29,7 @@ CASES = [
     ),
     ("channel_mapping", jobs.channel_mapping, segments.CHANNEL_MAPPING_SQL, ["source", "medium"]),
     ("item_category_kpis", jobs.item_category_kpis, items.ITEM_CATEGORY_KPIS_SQL, ["month", "item_category"]),
+    ("item_category_change", jobs.item_category_change, items.ITEM_CATEGORY_CHANGE_SQL, ["item_category"]),
     ("profile_coverage", jobs.profile_coverage, quality.PROFILE_COVERAGE_SQL, []),
     ("profile_event_mix", jobs.profile_event_mix, quality.PROFILE_EVENT_MIX_SQL, ["event_name"]),
     ("profile_monthly_kpis", jobs.profile_monthly_kpis, quality.PROFILE_MONTHLY_KPIS_SQL, ["month"]),
