@@ -3,8 +3,8 @@
 The stream is read with the declared schema and processed in micro-batches with
 `foreachBatch`. Each batch is reduced to a small contribution (per session, or per
 transaction id), written to a fresh folder and committed to a log under the batch
-id. Readers take the first committed folder of every batch id, so a batch replayed
-after a crash (Spark re-runs the last uncommitted batch on restart) is counted once,
+id. Readers take one committed folder of every batch id, so a batch replayed after
+a crash (Spark re-runs the last uncommitted batch on restart) is counted once,
 and a write cut short is never read. After each batch the affected result rows are
 recomputed exactly from all contributions of the dates the batch touched. No row is
 dropped for being late: there is no watermark, and contributions are keyed by the
@@ -72,7 +72,11 @@ def commit_batch(df: DataFrame, root: str, batch_id: int, partition_by: str | No
 
 
 def committed_contributions(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
-    """All committed contributions, the first commit of each batch id only, as one scan."""
+    """All committed contributions, one commit per batch id, as one scan.
+
+    A replayed batch reads the same input files as its first run, so any committed
+    folder of a batch id holds the same rows; the smallest folder name is taken.
+    """
     try:
         log = spark.read.schema(BATCH_LOG_SCHEMA).json(f"{root}/{BATCH_LOG}")
     except AnalysisException:
