@@ -60,10 +60,11 @@ def refresh_events(events: DataFrame, restated: DataFrame) -> DataFrame:
 
     Dates are matched, not rows: all old rows of a re-exported date go, all of its new
     rows (late arrivals and corrected values included) come in, other dates pass
-    through untouched. The date list is one row per calendar day, so the anti join
-    against it is broadcast-sized at any scale; AQE picks the strategy at runtime.
+    through untouched. The date list is one row per calendar day (a few hundred for a
+    year of shards), so it is broadcast: the events stream past it with no shuffle,
+    rather than being hash-partitioned on a key with one value per day.
     """
-    kept = events.join(restated_dates(restated), "event_date", "left_anti")
+    kept = events.join(F.broadcast(restated_dates(restated)), "event_date", "left_anti")
     return kept.unionByName(restated.select(*events.columns))
 
 
@@ -71,7 +72,8 @@ def merge_intraday(daily: DataFrame, intraday: DataFrame) -> DataFrame:
     """Final daily rows plus provisional intraday rows of dates the daily export lacks.
 
     A date the daily export has is final there, so its intraday rows are left out.
+    The daily export's date list has one row per calendar day, so it is broadcast.
     """
     final = daily.withColumn("provisional", F.lit(False))
-    fresh = intraday.join(restated_dates(daily), "event_date", "left_anti")
+    fresh = intraday.join(F.broadcast(restated_dates(daily)), "event_date", "left_anti")
     return final.unionByName(fresh.select(*daily.columns).withColumn("provisional", F.lit(True)))
