@@ -12,6 +12,7 @@ build id, and anything a stopped write left behind is never referenced.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -118,8 +119,19 @@ def _build(
     event_marts = [n for n in names if n in EVENT_MART_BUILDERS]
     if event_marts:
         ev = stage_session_touches(flatten_events(raw), stage_root)
-        for name in event_marts:
-            write_table(EVENT_MART_BUILDERS[name](ev), f"{target}/{name}", PARTITION_COLUMNS.get(name), build)
+        # The marts only read the stage and each commits on its own, so their write jobs
+        # are submitted together and Spark runs them side by side. Every write is
+        # waited for before the first failure is raised; marts that committed stay.
+        with ThreadPoolExecutor(max_workers=len(event_marts)) as pool:
+            writes = [
+                pool.submit(
+                    write_table, EVENT_MART_BUILDERS[name](ev), f"{target}/{name}", PARTITION_COLUMNS.get(name), build
+                )
+                for name in event_marts
+            ]
+            wait(writes)
+        for done in writes:
+            done.result()
     if "current_month_kpi_mart" in names:
         monthly = read_table(spark, f"{target}/monthly_kpi_mart", MONTHLY_KPI_SCHEMA)
         write_table(current_month_kpi_mart(monthly, month, comparison), f"{target}/current_month_kpi_mart", None, build)
