@@ -78,7 +78,8 @@ def license_spans(documents: DataFrame, templates=PHRASES + NOTICES, min_coverag
     stretches = merged.groupBy("_row", "doc_id", "n_words", "template", "_stretch").agg(
         F.min(F.col("diagonal") + F.col("low")).cast("long").alias("first_word"), F.max(F.col("diagonal") + F.col("high") + GRAM - 1).cast("long").alias("last_word"),
         F.least(F.lit(1.0), F.sum("votes") / F.max("n_grams")).alias("coverage"),
+        (F.min("low") + F.max("n_grams") - 1 - F.max("high")).alias("missing_ends"),
         F.count(whole).alias("places"), F.min(whole).cast("long").alias("first_place"), F.max(whole).cast("long").alias("last_place"))
     span = F.struct("label", "phrase", "first_word", "last_word", "coverage", "places", "first_place", "last_place")
-    found = F.when(F.col("template").isNotNull() & ((F.col("coverage") >= min_coverage) | (F.col("places") > 0)), span)
+    found = F.when(F.col("template").isNotNull() & (F.col("coverage") >= min_coverage) & (F.col("missing_ends") == 0), span)
     return stretches.join(names.drop("n_grams"), "template", "left").groupBy("_row", "doc_id", "n_words").agg(F.sort_array(F.collect_list(found)).alias("spans")).drop("_row")

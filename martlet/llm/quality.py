@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from martlet.llm.text_bytes import chunks, hash_sample, mix, word_hashes
 
 PASSAGE_BYTES = 1024
-MAX_DOCUMENTS = 6_000
-MAX_PASSAGES = 60_000
+MAX_DOCUMENTS = 4_000
+MAX_PASSAGES = 20_000
 HIDDEN = 16
 
 
@@ -114,7 +114,7 @@ def _gradients(x, y, starts, w, decay):
     return {k: g + decay * w[k] for k, g in found.items()}
 
 
-def _train(x: np.ndarray, y: np.ndarray, starts: np.ndarray, steps: int = 400, rate: float = 0.02, decay: float = 1e-4) -> AttentionModel:
+def _train(x: np.ndarray, y: np.ndarray, starts: np.ndarray, steps: int = 200, rate: float = 0.03, decay: float = 1e-4) -> AttentionModel:
     """Adam over the whole sample at each step; the same weights on every run."""
     mean, scale = x.mean(0), x.std(0) + 0.02
     x = (x - mean) / scale
