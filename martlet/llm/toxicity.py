@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from martlet.llm.text_bytes import chunks, hash_sample, mix, word_hashes
 
 BIAS = 0  # the coordinate that every text has
-MAX_DOCUMENTS = 24_000
+MAX_DOCUMENTS = 18_000
 SHARDS = 6
+AGREEMENT = 2 / 3
 FILTER_BITS = 20
 
 
@@ -45,8 +46,12 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate(found).view(np.int64), np.concatenate(where)
 
 
-def _learn(texts: pa.Array, labels: np.ndarray, alpha: float, beta: float, l1: float, l2: float, epochs: int) -> tuple[np.ndarray, np.ndarray]:
-    """Coordinates with non-zero weights after `epochs` passes over the texts in order."""
+def _weights(z: np.ndarray, n: np.ndarray, alpha: float, beta: float, l1) -> np.ndarray:
+    return -np.sign(z) * np.maximum(np.abs(z) - l1, 0) / ((beta + np.sqrt(n)) / alpha)
+
+
+def _learn(texts: pa.Array, labels: np.ndarray, alpha: float, beta: float, l1: float, epochs: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(coordinates, z, n): the state of FTRL after `epochs` passes over the texts."""
     documents = []
     for data, offsets in chunks(texts):
         found, rows = _features(data, offsets)
@@ -55,51 +60,46 @@ def _learn(texts: pa.Array, labels: np.ndarray, alpha: float, beta: float, l1: f
         documents += [np.unique(np.append(found[a:b], BIAS)) for a, b in zip(ends[:-1], ends[1:])]
     coordinates, flat = np.unique(np.concatenate(documents), return_inverse=True)
     ends = np.cumsum([0, *map(len, documents)])
-    penalty = np.full(len(coordinates), l1)
-    penalty[np.searchsorted(coordinates, BIAS)] = 0
+    penalty = np.where(coordinates == BIAS, 0, l1)
     z, n = np.zeros(len(coordinates)), np.zeros(len(coordinates))
-
-    def weight(k):
-        pull = np.sign(z[k]) * np.maximum(np.abs(z[k]) - penalty[k], 0)
-        return -pull / ((beta + np.sqrt(n[k])) / alpha + l2)
-
     for _ in range(epochs):
         for i, label in enumerate(labels):
             k = flat[ends[i] : ends[i + 1]]
-            w = weight(k)
+            w = _weights(z[k], n[k], alpha, beta, penalty[k])
             gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label
             z[k] += gradient - (np.sqrt(n[k] + gradient**2) - np.sqrt(n[k])) / alpha * w
             n[k] += gradient**2
-    w = weight(slice(None))
-    return coordinates[w != 0], w[w != 0]
+    return coordinates, z, n
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic", max_documents: int = MAX_DOCUMENTS,
-                 alpha: float = 2.0, beta: float = 1.0, l1: float = 4.0, l2: float = 0.1, epochs: int = 4) -> SparseWeights:
+                 alpha: float = 2.0, beta: float = 1.0, l1: float = 3.0, epochs: int = 2) -> SparseWeights:
     """Learn from the texts of `documents` whose doc_id has a 0/1 `label` in `labels`.
 
     The fit reads at most `max_documents` labelled documents, chosen by the hash of
-    their id, in SHARDS groups that learn side by side. A coordinate's weight is its
-    mean over the groups that keep it. Labels other than 0 and 1 are left out; an id
-    labelled twice counts as 1 if any of its labels is. Without any labelled text the
-    model is empty and scores every text 0.5.
+    their id, in SHARDS groups that learn side by side. Their states are added up: a word
+    that is rare in each group gets a weight if the evidence of all groups together is
+    strong, namely AGREEMENT of the penalty in the average group. A group reports only
+    coordinates with at least that much evidence. The bias is the mean over the groups.
+    Labels other than 0 and 1 are left out; an id labelled twice counts as 1 if any of
+    its labels is. Without any labelled text every score is 0.5.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(label).alias("_label"))
     sample = F.broadcast(hash_sample(known, "doc_id", max_documents))  # ids and labels of a bounded sample
     rows = documents.select("doc_id", "text").join(sample, "doc_id").withColumn("_shard", F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)))
 
     def learn(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values(["doc_id", "text"])
-        order = np.random.default_rng(7).permutation(len(shard))
-        shard = shard.iloc[order]
-        found, w = _learn(pa.array(shard["text"], pa.string(), from_pandas=True), shard["_label"].to_numpy(float), alpha, beta, l1, l2, epochs)
-        return pd.DataFrame({"coordinate": found, "weight": w})
-
-    learned = rows.groupBy("_shard").applyInPandas(learn, "coordinate long, weight double")
-    mean = learned.groupBy("coordinate").agg(F.avg("weight").alias("weight")).toArrow().sort_by("coordinate")
-    coordinates, weights = mean.column("coordinate").to_numpy(), mean.column("weight").to_numpy()
-    own = coordinates != BIAS
-    return SparseWeights(coordinates[own], weights[own], float(weights[~own].sum()))
+        shard = shard.sort_values(["doc_id", "text"]).sample(frac=1, random_state=7)
+        found, z, n = _learn(pa.array(shard["text"], pa.string(), from_pandas=True), shard["_label"].to_numpy(float), alpha, beta, l1, epochs)
+        strong = (np.abs(z) >= l1 * AGREEMENT) | (found == BIAS)
+        return pd.DataFrame({"coordinate": found[strong], "z": z[strong], "n": n[strong], "w": _weights(z, n, alpha, beta, 0)[strong]})
+
+    learned = rows.groupBy("_shard").applyInPandas(learn, "coordinate long, z double, n double, w double")
+    merged = learned.groupBy("coordinate").agg(F.sum("z").alias("z"), F.sum("n").alias("n"), F.avg("w").alias("w")).toArrow().sort_by("coordinate")
+    coordinates, z, n, w = (merged.column(c).to_numpy() for c in ("coordinate", "z", "n", "w"))
+    weights = _weights(z, n, alpha, beta, l1 * AGREEMENT * SHARDS)
+    own = (coordinates != BIAS) & (weights != 0)
+    return SparseWeights(coordinates[own], weights[own], float(w[coordinates == BIAS].sum()))
 
 
 def _score(column: pa.Array, model: SparseWeights, maybe: np.ndarray) -> np.ndarray:
