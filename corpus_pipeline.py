@@ -15,8 +15,14 @@ from martlet.llm import bpe, decontamination, jobs, language, line_dedup, simhas
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter; learn the languages from the documents themselves."""
-    found = language.identify_language(docs, language.fit_languages(docs))
+    """Drop documents without a letter; learn the languages from the documents themselves.
+
+    Where no document names its language there is nothing to learn, and all stay.
+    """
+    trees = language.fit_languages(docs)
+    if not trees.languages:
+        return docs
+    found = language.identify_language(docs, trees)
     return found.where(found["lang_pred"] != language.UNKNOWN).select(docs.columns)
 
 

@@ -116,7 +116,7 @@ def _freeze(names: np.ndarray, grams: np.ndarray, n: np.ndarray) -> LanguageTree
             rest = np.where(level > 0, 0.0, p).sum(-1, keepdims=True)
             p = np.where(level > 0, level / spread, escape * p / np.maximum(rest, 1e-12))
         bits[..., column] = -np.log2(np.maximum(p, 1e-12))
-    return LanguageTrees(languages, alphabet, size, bits.reshape(-1, len(languages)))
+    return LanguageTrees(languages, alphabet, size, bits.reshape(size**3, len(languages)))
 
 
 def _classify(column: pa.Array, trees: LanguageTrees) -> tuple[list[str], np.ndarray]:
