@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from martlet.llm.text_bytes import chunks
 
-CACHE_PIECES = 500_000
+CACHE_PIECES = 350_000
 CACHE_PAIRS = 1_000_000
 #: White space as the vocabulary's normalizer sees it; str.split() also splits at U+001C to U+001F.
 SPACE = regex.compile("[\t-\r \x85\xa0  -     　]+")

@@ -59,8 +59,8 @@ def test_code_length_is_that_of_the_context_tree():
 
 
 def test_classifiers_separate_held_out_texts(spark):
-    # "grr" and "bah" stand for insults; shouting in capitals for bad writing.
-    rude = [words(i, 60) + (" grr bah" if i % 3 == 0 else "") for i in range(3000)]
+    # "grr" and "zut" stand for insults; shouting in capitals for bad writing.
+    rude = [words(i, 60) + (" grr zut" if i % 3 == 0 else "") for i in range(3000)]
     docs, labels = frame(spark, rude), spark.range(2800).selectExpr("id doc_id", "int(id % 3 = 0) toxic")
     scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).where("doc_id >= 2800").collect()
     assert all((r.score >= 0.7) == (r.doc_id % 3 == 0) for r in scores)
