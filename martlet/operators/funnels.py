@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.columns import channel_group, month_start, ratio_or_null, source_medium
 from martlet.operators.flatten import with_flat
-from martlet.operators.touches import FIRST_TS, FLAG_EVENTS, event_touches
+from martlet.operators.touches import FIRST_TS, FLAG_EVENTS, session_touches
 
 FUNNEL_STEPS = ["has_view_item", "has_add_to_cart", "has_begin_checkout", "has_purchase"]
 
@@ -37,7 +37,8 @@ def session_periods(ev: DataFrame, period: str = "day", attribute: bool = True)
             ),
         ]
     aggs += [F.max(flag).alias(flag) for flag in FLAG_EVENTS]
-    touches = event_touches(ev).where(F.col("session_id").isNotNull())
+    # Events are reduced by plain minima first; the ordered pairs below see few rows a session.
+    touches = (ev if FIRST_TS in ev.columns else session_touches(ev)).where(F.col("session_id").isNotNull())
     grouped = touches.groupBy(period_col.alias(name), "session_id").agg(*aggs)
     dims = []
     if attribute:

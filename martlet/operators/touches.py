@@ -67,6 +67,10 @@ def event_touches(ev: DataFrame) -> DataFrame:
     )
 
 
+#: Stands for a NULL timestamp in minima, so that they stay hash aggregates of plain longs.
+BEFORE_ALL = -(2**63)
+
+
 def session_touches(ev: DataFrame) -> DataFrame:
     """One row per (date, user, session, device, source, medium) of flat events.
 
@@ -76,7 +80,7 @@ def session_touches(ev: DataFrame) -> DataFrame:
     """
     t = event_touches(ev)
     return t.groupBy(*TOUCH_KEYS).agg(
-        F.min(F.struct(FIRST_TS))[FIRST_TS].alias(FIRST_TS),
+        F.nullif(F.min(F.coalesce(FIRST_TS, F.lit(BEFORE_ALL))), F.lit(BEFORE_ALL)).alias(FIRST_TS),
         F.max(TOUCH_PURCHASE).alias(TOUCH_PURCHASE),
         F.sum(TOUCH_REVENUE).alias(TOUCH_REVENUE),
         *[F.max(f).alias(f) for f in FLAG_EVENTS],

@@ -22,8 +22,8 @@ from martlet.operators.flatten import flatten_events, parse_event_date
 from martlet.plans import marts
 from martlet.schemas import DAILY_KPI_SCHEMA, MONTHLY_KPI_SCHEMA
 from martlet.sources import csv_io
-from martlet.sources.events import merge_intraday, restated_dates, scan_events, scan_flat_source, table_path
-from martlet.sources.tables import new_version_id, write_table
+from martlet.sources.events import merge_intraday, restated_dates, scan_events, scan_flat_source, source_state, table_path
+from martlet.sources.tables import new_version_id, read_table, write_table
 from martlet.streaming import intraday
 
 # Reporting span of the export and the month the scorecards look at.
@@ -133,13 +133,13 @@ def upsert_daily_kpi_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     target = workspace(spark, data_dir, "marts")
     raw = scan_flat_source(spark, events_path(data_dir), START, END)
-    return marts.build_marts(raw, target, MONTH, source_key=f"{data_dir}|{START}|{END}")
+    return marts.build_marts(raw, target, MONTH, source_key=f"{data_dir}|{source_state(spark, events_path(data_dir))}|{START}|{END}")
 
 
 def resume_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     target = workspace(spark, data_dir, "marts")
     raw = scan_flat_source(spark, events_path(data_dir), START, END)
-    return marts.resume_mart_build(raw, target, MONTH, source_key=f"{data_dir}|{START}|{END}")
+    return marts.resume_mart_build(raw, target, MONTH, source_key=f"{data_dir}|{source_state(spark, events_path(data_dir))}|{START}|{END}")
 
 
 def rebuild_marts_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,12 +163,19 @@ def read_mart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- marts -------------------------------------------------------------------------
 
 
+def _replace_mart(spark: SparkSession, data_dir: str, name: str, mart: DataFrame) -> DataFrame:
+    """Write `mart` in place of the stored table `name` and return what is stored."""
+    root = workspace(spark, data_dir, f"reporting_marts/{name}")
+    write_table(mart, root)
+    return read_table(spark, root, mart.schema)
+
+
 def daily_kpi_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_mart(spark, data_dir)
+    return _replace_mart(spark, data_dir, "daily_kpi_mart", daily_mart(spark, data_dir))
 
 
 def monthly_kpi_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_mart(spark, data_dir)
+    return _replace_mart(spark, data_dir, "monthly_kpi_mart", monthly_mart(spark, data_dir))
 
 
 def session_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,11 +183,11 @@ def session_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_funnel_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnels.daily_funnel_mart(flat(spark, data_dir))
+    return _replace_mart(spark, data_dir, "daily_funnel_mart", funnels.daily_funnel_mart(flat(spark, data_dir)))
 
 
 def monthly_funnel_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnels.monthly_funnel_mart(flat(spark, data_dir))
+    return _replace_mart(spark, data_dir, "monthly_funnel_mart", funnels.monthly_funnel_mart(flat(spark, data_dir)))
 
 
 def monthly_funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +199,7 @@ def user_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_segment_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segment_mart(spark, data_dir)
+    return _replace_mart(spark, data_dir, "daily_segment_mart", segment_mart(spark, data_dir))
 
 
 def monthly_segment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +207,9 @@ def monthly_segment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_month_kpi_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scorecards.current_month_kpi_mart(monthly_mart(spark, data_dir), MONTH)
+    """Scorecard from the stored monthly mart, which is brought up to date first."""
+    monthly = monthly_kpi_mart(spark, data_dir)
+    return _replace_mart(spark, data_dir, "current_month_kpi_mart", scorecards.current_month_kpi_mart(monthly, MONTH))
 
 
 def channel_mapping(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,3 +77,14 @@ def merge_intraday(daily: DataFrame, intraday: DataFrame) -> DataFrame:
     final = daily.withColumn("provisional", F.lit(False))
     fresh = intraday.join(F.broadcast(restated_dates(daily)), "event_date", "left_anti")
     return final.unionByName(fresh.select(*daily.columns).withColumn("provisional", F.lit(True)))
+
+
+def source_state(spark: SparkSession, path: str) -> str:
+    """What the files at `path` are now: their number, names, sizes and change times.
+
+    Only file listings are read. The text differs once a file is added, removed or
+    replaced, so work that was kept for an earlier state isn't taken for current.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return "-".join(str(v) for v in files.agg(F.count("*"), F.sum(each)).first())

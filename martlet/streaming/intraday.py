@@ -27,6 +27,7 @@ from martlet.operators.flatten import flatten_events
 from martlet.operators.kpis import kpi_block, session_grain
 from martlet.operators.touches import FLAG_EVENTS, is_purchase
 from martlet.schemas import DAILY_KPI_SCHEMA, EVENT_SCHEMA
+from martlet.sources.events import source_state
 from martlet.sources.tables import current_records, read_table, replace_partitions, write_table
 
 BATCH_LOG = "_batches"
@@ -35,12 +36,25 @@ BATCH_LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.Stru
 COMPACT_AFTER = 8
 
 
+def _local(path: str) -> str:
+    return path[len("file:") :] if path.startswith("file:") else path
+
+
+def _is_file(path: str) -> bool:
+    return os.path.isfile(_local(path))
+
+
 def stream_root(spark: SparkSession, name: str, source: str) -> str:
-    """A stream's own folder under the shared checkpoint folder, keyed by its source."""
+    """A stream's own folder under the shared checkpoint folder, keyed by its source.
+
+    A folder gains files, which continue the stream. A single file can only be replaced,
+    and then the stream starts anew, so its state counts towards the key.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         raise RuntimeError("spark.checkpoint.dir must name a folder on shared storage")
-    key = hashlib.sha1(f"{__version__}|{source}".encode()).hexdigest()[:16]
+    state = source_state(spark, source) if _is_file(source) else ""
+    key = hashlib.sha1(f"{__version__}|{source}|{state}".encode()).hexdigest()[:16]
     return f"{folder.rstrip('/')}/martlet-streams/{name}/{key}"
 
 
@@ -51,9 +65,8 @@ def read_event_stream(spark: SparkSession, path: str, files_per_batch: int = 1)
     folder is watched for that file name only).
     """
     reader = spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    local = path[len("file:") :] if path.startswith("file:") else path
-    if "://" not in path and os.path.isfile(local):
-        folder, name = os.path.split(local.rstrip("/"))
+    if _is_file(path):
+        folder, name = os.path.split(_local(path))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 

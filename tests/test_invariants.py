@@ -14,7 +14,7 @@ from tests.plans_text import plan_text
 # run Spark actions when called, and are covered by their own tests.
 READ_ONLY = [
     "scan_events_job", "flatten_events_job", "event_param_lookup", "merge_intraday_events",
-    "daily_kpi_mart", "monthly_kpi_mart", "session_flags", "daily_funnel_mart", "monthly_funnel_mart",
+    "daily_mart", "monthly_mart", "segment_mart", "daily_kpi_mart", "monthly_kpi_mart", "session_flags", "daily_funnel_mart", "monthly_funnel_mart",
     "monthly_funnel_by_segment", "user_first_seen", "daily_segment_mart", "monthly_segment_kpis",
     "current_month_kpi_mart", "channel_mapping", "item_category_kpis", "item_category_change",
     "profile_coverage", "profile_event_mix", "profile_monthly_kpis", "profile_daily_completeness",
