@@ -47,27 +47,36 @@ def current_month_kpi_mart(monthly: DataFrame, month, comparison=None) -> DataFr
     return wide.select(*out)
 
 
+def revenue_effects(before: list[Column], now: list[Column]) -> list[Column]:
+    """Revenue change from sessions, CVR and AOV, substituted one at a time in this order.
+
+    Both lists hold sessions, session CVR and AOV of a month. The three effects sum to
+    the change of their product.
+    """
+    (s0, c0, a0), (s1, c1, a1) = before, now
+    return [(s1 - s0) * c0 * a0, s1 * (c1 - c0) * a0, s1 * c1 * (a1 - a0)]
+
+
 def revenue_attribution(monthly: DataFrame, month, comparison=None) -> DataFrame:
     """Split the revenue change into sessions, CVR and AOV effects, one factor at a time.
 
-    sessions_effect = (S1-S0)*C0*A0, cvr_effect = S1*(C1-C0)*A0, aov_effect =
-    S1*C1*(A1-A0); the three sum to S1*C1*A1 - S0*C0*A0.
+    No row when either month is missing. See revenue_effects for the split.
     """
     cur = _date(month)
     prev = F.add_months(cur, -1) if comparison is None else _date(comparison)
     wide = _pivot_two(monthly, cur, prev, ["revenue", "sessions", "session_cvr", "aov"])
-    s0, s1 = F.col("p_sessions").cast("double"), F.col("c_sessions").cast("double")
-    c0, c1 = F.col("p_session_cvr"), F.col("c_session_cvr")
-    a0, a1 = F.col("p_aov"), F.col("c_aov")
+    factors = ["sessions", "session_cvr", "aov"]
+    before, now = ([F.col(f"{side}_{m}").cast("double") for m in factors] for side in ("p", "c"))
+    sessions_effect, cvr_effect, aov_effect = revenue_effects(before, now)
     return wide.select(
         cur.alias("month"),
         prev.alias("comparison_month"),
         F.col("p_revenue").cast("double").alias("previous_revenue"),
         F.col("c_revenue").cast("double").alias("current_revenue"),
         (F.col("c_revenue") - F.col("p_revenue")).cast("double").alias("revenue_change"),
-        ((s1 - s0) * c0 * a0).alias("sessions_effect"),
-        (s1 * (c1 - c0) * a0).alias("cvr_effect"),
-        (s1 * c1 * (a1 - a0)).alias("aov_effect"),
+        sessions_effect.alias("sessions_effect"),
+        cvr_effect.alias("cvr_effect"),
+        aov_effect.alias("aov_effect"),
     )
 
 

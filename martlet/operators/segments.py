@@ -44,34 +44,40 @@ def user_first_seen(ev: DataFrame) -> DataFrame:
     )
 
 
-def label_user_type(reduced: DataFrame) -> DataFrame:
-    """Attach user_type to rows carrying user_pseudo_id and event_dt.
+#: Parts that one user's sessions of a day are spread over when they get their user type.
+SPREAD = 16
 
-    'New' on the user's first date among these rows, else 'Returning'; a NULL user
-    is Returning. The first date is found over distinct (user, date) pairs, at most
-    one per calendar day per user, and joined back on (user, date), so even a bot
-    holding a third of all events never sends its rows to one task by user alone.
+
+def label_user_type(sessions: DataFrame) -> DataFrame:
+    """Attach user_type to session-level rows carrying user_pseudo_id, session_id and event_dt.
+
+    'New' on the user's first date among these rows, else 'Returning'; a NULL user is
+    Returning. The first dates (one row per user) are joined on the user, the date and a
+    part of the session's hash, so a bot with very many sessions is spread over tasks.
     """
-    user_days = reduced.where(F.col("user_pseudo_id").isNotNull()).select("user_pseudo_id", "event_dt").distinct()
-    first = F.min("event_dt").over(Window.partitionBy("user_pseudo_id"))
-    types = user_days.select(
+    first_days = user_first_seen(sessions).select(
         "user_pseudo_id",
-        "event_dt",
-        F.when(F.col("event_dt") == first, F.lit("New")).otherwise(F.lit("Returning")).alias("user_type"),
+        F.col("first_seen_date").alias("event_dt"),
+        F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_part"),
+        F.lit("New").alias("user_type"),
     )
-    labelled = reduced.join(types, ["user_pseudo_id", "event_dt"], "left")
-    return labelled.withColumn("user_type", F.coalesce(F.col("user_type"), F.lit("Returning")))
+    parted = sessions.withColumn("_part", F.pmod(F.xxhash64("session_id"), F.lit(SPREAD)).cast("int"))
+    labelled = parted.join(first_days, ["user_pseudo_id", "event_dt", "_part"], "left").drop("_part")
+    return labelled.withColumn("user_type", F.coalesce("user_type", F.lit("Returning")))
 
 
 def daily_segment_mart(ev: DataFrame) -> DataFrame:
     """KPI block per (date, device, source, medium, user type); an event counts in its own group.
 
-    User type depends on (user, date) only and the date is a key, so it is attached
-    after sessions are reduced per user: the join sees one row per user and group,
-    however many sessions a user opens.
+    User type depends on (user, date) only and the date is a key, so it is attached after
+    sessions are reduced per user. A user then has at most one row for each date and
+    traffic source, which bounds the window that finds the first date.
     """
     keys = ["event_dt", "device_category", "source", "medium"]
-    labelled = label_user_type(user_grain(session_grain(ev, keys), keys))
+    per_user = user_grain(session_grain(ev, keys), keys)
+    first = F.min("event_dt").over(Window.partitionBy("user_pseudo_id"))
+    is_new = F.col("user_pseudo_id").isNotNull() & (F.col("event_dt") == first)
+    labelled = per_user.withColumn("user_type", F.when(is_new, F.lit("New")).otherwise(F.lit("Returning")))
     block = kpi_totals(labelled, keys + ["user_type"])
     return block.select(
         F.col("event_dt").alias("date"),
@@ -85,15 +91,52 @@ def daily_segment_mart(ev: DataFrame) -> DataFrame:
     )
 
 
-def monthly_segment_kpis(ev: DataFrame) -> DataFrame:
-    """Exact monthly KPI block per (month, channel group, device, user type) from events."""
+def _segment_sessions(ev: DataFrame) -> DataFrame:
+    """One row per (month, segment, user, session) with its purchase flag and revenue."""
     fine = ["event_dt", "channel_group", "device_category"]
     labelled = label_user_type(session_grain(ev.withColumn("channel_group", channel_group()), fine))
-    keys = ["month", "channel_group", "device_category", "user_type"]
-    regrained = labelled.withColumn("month", month_start("event_dt")).groupBy(
-        *keys, "user_pseudo_id", "session_id"
-    ).agg(F.max("purchase").alias("purchase"), F.sum("revenue").alias("revenue"))
-    return kpi_block(regrained, keys)
+    return labelled.groupBy(month_start("event_dt").alias("month"), *SEGMENT, "user_pseudo_id", "session_id").agg(
+        F.max("purchase").alias("purchase"), F.sum("revenue").alias("revenue")
+    )
+
+
+def monthly_segment_kpis(ev: DataFrame) -> DataFrame:
+    """Exact monthly KPI block per (month, channel group, device, user type) from events.
+
+    The events are read twice (first dates, then sessions); pass staged session touches
+    to spare the second scan of the nested export.
+    """
+    return kpi_block(_segment_sessions(ev), ["month", *SEGMENT])
+
+
+def monthly_selection_kpis(ev: DataFrame) -> DataFrame:
+    """Exact monthly KPI block for every selection of channel group, device and user type.
+
+    Each dimension is either one value or 'All'; all_devices tells an unrestricted device
+    from one that is named 'All'. Every session row goes to its eight selections and is
+    reduced again there, so a session or user in several segments counts once in each
+    selection.
+    """
+    every = F.lit("All")
+    selections = F.array(
+        *[
+            F.struct(
+                (F.col("channel_group") if channel else every).alias("channel_group"),
+                (F.col("device_category") if device else every).alias("device_category"),
+                F.lit(not device).alias("all_devices"),
+                (F.col("user_type") if user_type else every).alias("user_type"),
+            )
+            for channel in (True, False)
+            for device in (True, False)
+            for user_type in (True, False)
+        ]
+    )
+    keys = ["month", "channel_group", "device_category", "all_devices", "user_type"]
+    chosen = _segment_sessions(ev).select("month", F.inline(selections), "user_pseudo_id", "session_id", "purchase", "revenue")
+    once = chosen.groupBy(*keys, "user_pseudo_id", "session_id").agg(
+        F.max("purchase").alias("purchase"), F.sum("revenue").alias("revenue")
+    )
+    return kpi_block(once, keys)
 
 
 def channel_mapping(ev: DataFrame) -> DataFrame:
@@ -448,3 +491,21 @@ MONTHLY_SEGMENT_KPIS_SQL = with_flat(
 SELECT month, channel_group, device_category, user_type, {KPI_RATIOS_SQL} FROM agg
 """
 )
+
+# Reference SQL (DuckDB): exact monthly KPIs for every selection, 'All' included.
+MONTHLY_SELECTION_KPIS_SQL = with_flat(
+    f"""{_LABELLED_SQL}
+, named AS (
+  SELECT *, CAST(date_trunc('month', event_dt) AS DATE) AS month, {CHANNEL_GROUP_SQL} AS channel FROM lab
+), agg AS (
+  SELECT month, CASE WHEN GROUPING(channel) = 1 THEN 'All' ELSE channel END AS channel_group,
+    CASE WHEN GROUPING(device_category) = 1 THEN 'All' ELSE device_category END AS device,
+    GROUPING(device_category) = 1 AS all_devices,
+    CASE WHEN GROUPING(user_type) = 1 THEN 'All' ELSE user_type END AS type_of_user, {KPI_SELECT_SQL}
+  FROM named GROUP BY GROUPING SETS (
+    (month, channel, device_category, user_type), (month, channel, device_category), (month, channel, user_type),
+    (month, device_category, user_type), (month, channel), (month, device_category), (month, user_type), (month))
+)
+SELECT month, channel_group, device AS device_category, all_devices, type_of_user AS user_type, {KPI_RATIOS_SQL} FROM agg
+"""
+)

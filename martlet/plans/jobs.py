@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from martlet import __version__
 from martlet.functions.columns import event_param, has_event_param
-from martlet.operators import approx, funnels, items, kpis, quality, scorecards, segments, trends
+from martlet.operators import approx, diagnosis, funnels, items, kpis, orders, quality, scorecards, segments, trends
 from martlet.operators.flatten import flatten_events, parse_event_date
 from martlet.plans import marts
 from martlet.schemas import DAILY_KPI_SCHEMA, MONTHLY_KPI_SCHEMA
 from martlet.sources import csv_io
-from martlet.sources.events import merge_intraday, restated_dates, scan_events, scan_flat_source, source_state, table_path
-from martlet.sources.tables import new_version_id, read_table, write_table
+from martlet.sources.events import merge_intraday, refresh_events, restated_dates, scan_events, scan_flat_source, source_state, table_path
+from martlet.sources.tables import current_records, new_version_id, read_table, write_table
 from martlet.streaming import intraday
 
 # Reporting span of the export and the month the scorecards look at.
@@ -41,6 +41,11 @@ def flat(spark: SparkSession, data_dir: str, start: str = START, end: str = END)
     return flatten_events(scan_flat_source(spark, events_path(data_dir), start, end))
 
 
+def touches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session touches of the final shards, staged once so that the export is scanned once."""
+    return marts.stage_session_touches(flat(spark, data_dir))
+
+
 def daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.daily_kpi_mart(flat(spark, data_dir))
 
@@ -109,25 +114,41 @@ def provisional_daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("provisional", F.coalesce(F.col("provisional"), F.lit(False)))
 
 
-def _shard_store(spark: SparkSession, data_dir: str) -> str:
-    """Import the final shards into a fresh date-partitioned store; return its root."""
-    store = f"{workspace(spark, data_dir, 'event_shards')}/{new_version_id()}"
-    marts.import_event_shards(scan_events(spark, events_path(data_dir)), store)
-    return store
+def _kept(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder of a stored table that later runs go on with while the export's files are the same."""
+    return f"{workspace(spark, data_dir, name)}/{source_state(spark, events_path(data_dir))}"
 
 
 def refresh_event_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard store after replacing the re-exported dates by their complete re-exports."""
-    store = _shard_store(spark, data_dir)
+    """Shard store after replacing the re-exported dates by their complete re-exports.
+
+    The final shards are imported on the first run; after that, a run writes the
+    re-exported dates alone.
+    """
+    store = _kept(spark, data_dir, "event_shards")
+    if not current_records(spark, store):
+        marts.import_event_shards(scan_events(spark, events_path(data_dir)), store)
     return marts.refresh_event_shards(scan_events(spark, events_path(data_dir, "web_events_restated")), store)
 
 
 def upsert_daily_kpi_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored daily KPI mart after upserting the re-exported dates."""
-    root = f"{workspace(spark, data_dir, 'upserted_daily_kpi_mart')}/{new_version_id()}"
-    write_table(daily_mart(spark, data_dir), root, "date")
-    restated = scan_events(spark, events_path(data_dir, "web_events_restated"), START, END)
-    return marts.upsert_daily_kpi_mart(restated, root)
+    """Stored daily KPI mart after upserting every re-exported date.
+
+    The mart is built on the first run; after that, a run writes the re-exported dates alone.
+    """
+    root = _kept(spark, data_dir, "upserted_daily_kpi_mart")
+    if not current_records(spark, root):
+        write_table(daily_mart(spark, data_dir), root, "date")
+    return marts.upsert_daily_kpi_mart(scan_flat_source(spark, events_path(data_dir, "web_events_restated")), root)
+
+
+def nightly_mart_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All six marts over final, re-exported and provisional shards, checked and published as one set."""
+    final, restated, provisional = (
+        scan_flat_source(spark, events_path(data_dir, name)) for name in ("web_events", "web_events_restated", "web_events_intraday")
+    )
+    events = merge_intraday(refresh_events(final, restated), provisional)
+    return marts.publish_marts(events, workspace(spark, data_dir, "published_marts"), MONTH)
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +224,11 @@ def daily_segment_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_segment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.monthly_segment_kpis(flat(spark, data_dir))
+    return segments.monthly_segment_kpis(touches(spark, data_dir))
+
+
+def monthly_selection_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.monthly_selection_kpis(touches(spark, data_dir))
 
 
 def current_month_kpi_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,7 +308,7 @@ def validate_raw_vs_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_marts_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five marts from one scan: session touches are staged once in the shared folder,
     so the nested export is read once rather than once per mart."""
-    ev = marts.stage_session_touches(flat(spark, data_dir))
+    ev = touches(spark, data_dir)
     return quality.validate_marts_consistency(
         kpis.daily_kpi_mart(ev),
         kpis.monthly_kpi_mart(ev),
@@ -325,6 +350,37 @@ def kpi_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.kpi_decomposition(kpi_context(spark, data_dir))
 
 
+def channel_revenue_share(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
+    return diagnosis.channel_revenue_share(touches(spark, data_dir), month)
+
+
+def cvr_problem_segments(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
+    return diagnosis.cvr_problem_segments(touches(spark, data_dir), month)
+
+
+def monthly_issue_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev = touches(spark, data_dir)
+    return diagnosis.monthly_issue_diagnosis(kpis.monthly_kpi_mart(ev), funnels.monthly_funnel_mart(ev), segments.daily_segment_mart(ev))
+
+
+# ---- orders and cohorts ------------------------------------------------------------------
+
+
+def order_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ledger; purchases without a usable transaction id are written to a table beside it."""
+    ev = flat(spark, data_dir)
+    write_table(orders.purchases_without_order(ev), workspace(spark, data_dir, "purchases_without_order"))
+    return orders.order_ledger(ev)
+
+
+def revenue_tracking_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.revenue_tracking_gaps(flat(spark, data_dir))
+
+
+def weekly_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.weekly_user_retention(flat(spark, data_dir))
+
+
 # ---- funnel diagnostics -----------------------------------------------------------------
 
 
@@ -426,5 +482,3 @@ def streaming_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return intraday.streaming_duplicate_transactions(spark, events_path(data_dir, "web_events_intraday"))
-
-

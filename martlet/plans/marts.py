@@ -13,14 +13,17 @@ from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor, wait
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlet.operators.flatten import flatten_events
 from martlet.operators.funnels import daily_funnel_mart, monthly_funnel_mart
 from martlet.operators.kpis import daily_kpi_mart, monthly_kpi_mart
+from martlet.operators.quality import validate_marts_consistency
 from martlet.operators.scorecards import current_month_kpi_mart
 from martlet.operators.segments import daily_segment_mart
 from martlet.operators.touches import session_touches
@@ -92,7 +95,9 @@ def _record_build(spark: SparkSession, target: str, build: str, params: str) ->
 def _builds(spark: SparkSession, target: str, params: str) -> list:
     try:
         log = spark.read.schema(BUILD_LOG_SCHEMA).json(f"{target}/{BUILD_LOG}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return log.where(log.params == params).orderBy("build").collect()
 
@@ -189,6 +194,52 @@ def resume_mart_build(
     return _summary(spark, target)
 
 
+PUBLISHED_LOG = "_published"
+PUBLISHED_SCHEMA = "version string, folder string"
+
+
+def published_marts(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The marts of the latest published set by name; none if nothing was published yet."""
+    try:
+        log = spark.read.schema(PUBLISHED_SCHEMA).json(f"{target}/{PUBLISHED_LOG}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    latest = log.orderBy(F.desc("version")).first()
+    return {} if latest is None else {name: read_table(spark, f"{latest['folder']}/{name}") for name in MARTS}
+
+
+def publish_marts(raw: DataFrame, target: str, month, comparison=None, stage_root: str | None = None) -> DataFrame:
+    """Build all six marts from `raw`, check that they agree, and publish them as one set.
+
+    The new marts go to a folder of their own. Readers (see published_marts) find them
+    through one log record, written after every check has passed; if one fails, the job
+    stops and the set published before stays. Returns one row per published mart: its
+    rows, first and last period, and the sum of its sessions.
+    """
+    spark = raw.sparkSession
+    version = new_version_id()
+    folder = f"{target}/{version}"
+    _build(spark, raw, folder, month, comparison, version, MARTS, stage_root)
+    built = {name: read_table(spark, f"{folder}/{name}") for name in MARTS}
+    checks = validate_marts_consistency(
+        *(built[name] for name in ("daily_kpi_mart", "monthly_kpi_mart", "daily_funnel_mart", "monthly_funnel_mart", "daily_segment_mart"))
+    )
+    failed = [row["check"] for row in checks.where("not passed").collect()]  # one row per check
+    if failed:
+        raise RuntimeError(f"marts not published, these checks failed: {', '.join(sorted(failed))}")
+    spark.createDataFrame([(version, folder)], PUBLISHED_SCHEMA).coalesce(1).write.mode("append").json(f"{target}/{PUBLISHED_LOG}")
+
+    def summary(name: str, mart: DataFrame) -> DataFrame:
+        period = next(c for c in ("date", "month", "current_month") if c in mart.columns)
+        return mart.agg(
+            F.lit(name).alias("mart"), F.count("*").alias("row_count"), F.min(period).alias("first_period"),
+            F.max(period).alias("last_period"), F.coalesce(F.sum("sessions"), F.lit(0)).cast("long").alias("sessions"))
+
+    return reduce(DataFrame.unionByName, (summary(name, mart) for name, mart in built.items()))
+
+
 def upsert_daily_kpi_mart(restated_raw: DataFrame, mart_root: str) -> DataFrame:
     """Replace the stored daily KPI rows of the re-exported dates; other dates stay.
 

@@ -72,10 +72,13 @@ def merge_intraday(daily: DataFrame, intraday: DataFrame) -> DataFrame:
     """Final daily rows plus provisional intraday rows of dates the daily export lacks.
 
     A date the daily export has is final there, so its intraday rows are left out.
-    The daily export's date list has one row per calendar day, so it is broadcast.
+    Only the intraday dates are looked up in the daily export, so a store partitioned by
+    date prunes the rest; both date lists have one row per calendar day and are broadcast.
     """
     final = daily.withColumn("provisional", F.lit(False))
-    fresh = intraday.join(F.broadcast(restated_dates(daily)), "event_date", "left_anti")
+    own = F.broadcast(restated_dates(intraday))
+    covered = restated_dates(daily.join(own, "event_date", "left_semi"))
+    fresh = intraday.join(F.broadcast(covered), "event_date", "left_anti")
     return final.unionByName(fresh.select(*daily.columns).withColumn("provisional", F.lit(True)))
 
 

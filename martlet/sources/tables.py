@@ -55,7 +55,9 @@ def commits(spark: SparkSession, root: str) -> list:
     try:
         log = spark.read.schema(LOG_SCHEMA).json(f"{root}/{LOG_DIR}")
         return log.orderBy("version").collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
 
 

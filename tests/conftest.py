@@ -29,9 +29,10 @@ def spark():
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
     )
     session = builder.getOrCreate()
+    if not session.conf.get("spark.checkpoint.dir", None):  # a running session can't be given one
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", f"{scratch}/checkpoints").getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     yield session
     session.stop()
 

@@ -5,11 +5,22 @@ import os
 import duckdb
 import pytest
 
-from martlet.operators import funnels, items, kpis, quality, segments, trends
+from martlet.operators import diagnosis, funnels, items, kpis, orders, quality, segments, trends
 from martlet.plans import jobs
 from tests.compare import assert_same_rows
 
 CASES = [
+    (
+        "monthly_selection_kpis",
+        jobs.monthly_selection_kpis,
+        segments.MONTHLY_SELECTION_KPIS_SQL,
+        ["month", "channel_group", "device_category", "all_devices", "user_type"],
+    ),
+    ("channel_revenue_share", jobs.channel_revenue_share, diagnosis.CHANNEL_REVENUE_SHARE_SQL, ["channel_group"]),
+    ("cvr_problem_segments", jobs.cvr_problem_segments, diagnosis.CVR_PROBLEM_SEGMENTS_SQL, ["dimension", "value"]),
+    ("weekly_user_retention", jobs.weekly_user_retention, orders.WEEKLY_USER_RETENTION_SQL, ["cohort_week", "weeks_since_first"]),
+    ("order_ledger", jobs.order_ledger, orders.ORDER_LEDGER_SQL, ["transaction_id", "user_pseudo_id"]),
+    ("revenue_tracking_gaps", jobs.revenue_tracking_gaps, orders.REVENUE_TRACKING_GAPS_SQL, ["first_date"]),
     ("daily_kpi_mart", jobs.daily_kpi_mart, kpis.DAILY_KPI_MART_SQL, ["date"]),
     ("monthly_kpi_mart", jobs.monthly_kpi_mart, kpis.MONTHLY_KPI_MART_SQL, ["month"]),
     ("session_flags", jobs.session_flags, funnels.SESSION_FLAGS_SQL, ["date", "session_id"]),
