@@ -1,39 +1,36 @@
-"""Incremental marts over the intraday event stream.
-
-The stream is read with the declared schema and processed in micro-batches with
-`foreachBatch`. Each batch is reduced to a small contribution (per session, or per
-transaction id), written to a fresh folder and committed to a log under the batch
-id. Readers take one committed folder of every batch id, so a batch replayed after
-a crash (Spark re-runs the last uncommitted batch on restart) is counted once,
-and a write cut short is never read. After each batch the affected result rows are
-recomputed exactly from all contributions of the dates the batch touched. No row is
-dropped for being late: there is no watermark, and contributions are keyed by the
-event's own date.
+"""Tables over the intraday event stream that stay up to date as events arrive.
+
+Each stream is one grouped aggregate in update mode: Spark's state store holds the totals
+of every session (or transaction id) and hands on those that a micro-batch changed. They
+replace their older rows in a table partitioned by date, so a batch reads its own rows and
+the dates it touched, and rewrites only those dates. Because the rows are totals, not
+increments, a batch that Spark repeats after a crash leaves the same tables. No row is
+dropped for being late: there is no watermark, so the state grows with the sessions seen.
+Long-running streams should use the RocksDB state store, which keeps it on disk
+(`spark.sql.streaming.stateStore.providerClass`).
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlet import __version__
 from martlet.operators.flatten import flatten_events
 from martlet.operators.kpis import kpi_block, session_grain
-from martlet.operators.touches import FLAG_EVENTS, is_purchase
+from martlet.operators.touches import FLAG_EVENTS, event_touches, is_purchase
 from martlet.schemas import DAILY_KPI_SCHEMA, EVENT_SCHEMA
 from martlet.sources.events import source_state
-from martlet.sources.tables import current_records, read_table, replace_partitions, write_table
+from martlet.sources.tables import current_records, read_table, replace_partitions
 
-BATCH_LOG = "_batches"
-BATCH_LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("folder", T.StringType())])
-# Partial versions the session table may collect before it is rewritten whole.
-COMPACT_AFTER = 8
+#: Most new files that one micro-batch takes; more files make fewer, larger batches.
+FILES_PER_BATCH = 64
 
 
 def _local(path: str) -> str:
@@ -58,7 +55,7 @@ def stream_root(spark: SparkSession, name: str, source: str) -> str:
     return f"{folder.rstrip('/')}/martlet-streams/{name}/{key}"
 
 
-def read_event_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def read_event_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The intraday export as a stream of nested events, in file and row order.
 
     `path` is a folder the export drops files into, or a single Parquet file (then its
@@ -71,251 +68,125 @@ def read_event_stream(spark: SparkSession, path: str, files_per_batch: int = 1)
     return reader.parquet(path)
 
 
-def commit_batch(df: DataFrame, root: str, batch_id: int, partition_by: str | None = None) -> str:
-    """Write one batch's contribution to a fresh folder, then commit it under its id."""
-    folder = f"{root}/contrib/{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(folder)
-    df.sparkSession.createDataFrame([(batch_id, folder)], BATCH_LOG_SCHEMA).coalesce(1).write.mode("append").json(
-        f"{root}/{BATCH_LOG}"
-    )
-    return folder
-
-
-def committed_contributions(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
-    """All committed contributions, one commit per batch id, as one scan.
-
-    A replayed batch reads the same input files as its first run, so any committed
-    folder of a batch id holds the same rows; the smallest folder name is taken.
-    """
-    try:
-        log = spark.read.schema(BATCH_LOG_SCHEMA).json(f"{root}/{BATCH_LOG}")
-    except AnalysisException:
-        return None
-    firsts = log.groupBy("batch_id").agg(F.min("folder").alias("folder")).collect()
-    if not firsts:
-        return None
-    return spark.read.schema(schema).parquet(*[r["folder"] for r in firsts])
-
-
-def _touched(df: DataFrame, col: str) -> list:
-    # Distinct dates of one batch: bounded by the calendar.
-    return [r[0] for r in df.select(col).distinct().collect()]
+def _run(totals: DataFrame, root: str, handler) -> None:
+    """Process all that has arrived; `handler` gets the totals each batch changed."""
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.persist()  # used more than once, computed once
+        try:
+            if not changed.isEmpty():
+                handler(changed, batch_id)
+        finally:
+            changed.unpersist()
 
-def _run(stream: DataFrame, root: str, handler, trigger_once: bool = True):
-    writer = stream.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(handler)
-    query = writer.trigger(availableNow=True).start() if trigger_once else writer.start()
-    if trigger_once:
-        query.awaitTermination()
-    return query
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
+    writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
 
 
-# ---- daily KPI rows ---------------------------------------------------------------
+def merge_by_date(changed: DataFrame, table: str, keys: list[str]) -> Column:
+    """Put `changed` rows in place of the stored rows with equal `keys`; add those that are new.
 
-SESSION_CONTRIB = T.StructType(
-    [
-        T.StructField("user_pseudo_id", T.StringType()),
-        T.StructField("session_id", T.StringType()),
-        T.StructField("purchase", T.BooleanType()),
-        T.StructField("revenue", T.DoubleType()),
-        T.StructField("date", T.DateType()),
-    ]
-)
+    Only the dates in `changed` are read and written. Returns the condition that selects
+    these dates, a list bounded by the calendar.
+    """
+    spark = changed.sparkSession
+    touched = F.col("date").isin(*[row["date"] for row in changed.select("date").distinct().collect()])
+    merged = changed
+    if current_records(spark, table):
+        new = changed.select(*[F.col(k).alias(f"_{k}") for k in keys])
+        same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
+        kept = read_table(spark, table, changed.schema).where(touched).join(new, same, "left_anti")
+        merged = kept.unionByName(changed)
+    replace_partitions(merged, table, "date")
+    return touched
 
 
-def daily_kpi_rows(contrib: DataFrame, dates: list | None = None) -> DataFrame:
-    """Exact daily KPI rows from session contributions (optionally only some dates)."""
-    rows = contrib if dates is None else contrib.where(F.col("date").isin(*dates))
-    regrained = rows.groupBy("date", "user_pseudo_id", "session_id").agg(
-        F.max("purchase").alias("purchase"), F.sum("revenue").alias("revenue")
-    )
-    return kpi_block(regrained, ["date"])
+def _final(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    if not current_records(spark, table):
+        return spark.createDataFrame([], schema)
+    return read_table(spark, table, schema)
 
 
-def streaming_daily_kpi(spark: SparkSession, source: str, root: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def streaming_daily_kpi(
+    spark: SparkSession, source: str, root: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep a daily KPI table of the intraday stream up to date; returns its final rows."""
     root = root or stream_root(spark, "daily_kpi", source)
-    result = f"{root}/daily_kpi"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        flat = flatten_events(batch).withColumnRenamed("event_dt", "date")
-        contrib = session_grain(flat, ["date"]).select(*SESSION_CONTRIB.fieldNames())
-        commit_batch(contrib, root, batch_id)
-        dates = _touched(contrib, "date")
-        if not dates:
-            return
-        fresh = daily_kpi_rows(committed_contributions(spark, root, SESSION_CONTRIB), dates)
-        replace_partitions(fresh, result, "date")
-        if len(current_records(spark, result)) > COMPACT_AFTER:
-            write_table(read_table(spark, result, DAILY_KPI_SCHEMA), result, "date")
-
-    _run(read_event_stream(spark, source, files_per_batch), root, handle)
-    return _final(spark, result, DAILY_KPI_SCHEMA)
+    sessions, result = f"{root}/sessions", f"{root}/daily_kpi"
+    flat = flatten_events(read_event_stream(spark, source, files_per_batch)).withColumnRenamed("event_dt", "date")
 
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        touched = merge_by_date(changed, sessions, ["date", "user_pseudo_id", "session_id"])
+        replace_partitions(kpi_block(read_table(spark, sessions, changed.schema).where(touched), ["date"]), result, "date")
 
-def _final(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    if not current_records(spark, table):
-        return spark.createDataFrame([], schema)
-    return read_table(spark, table, schema)
-
+    _run(session_grain(flat, ["date"]), root, handle)
+    return _final(spark, result, DAILY_KPI_SCHEMA)
 
-# ---- session-day funnel flags -------------------------------------------------------
 
-FLAG_CONTRIB = T.StructType(
-    [
-        T.StructField("session_id", T.StringType()),
-        T.StructField(
-            "first_touch",
-            T.StructType(
-                [
-                    T.StructField("event_timestamp", T.LongType()),
-                    T.StructField("source", T.StringType()),
-                    T.StructField("medium", T.StringType()),
-                ]
-            ),
-        ),
-        T.StructField(
-            "first_device",
-            T.StructType(
-                [T.StructField("event_timestamp", T.LongType()), T.StructField("device_category", T.StringType())]
-            ),
-        ),
-        *[T.StructField(f, T.BooleanType()) for f in FLAG_EVENTS],
-        T.StructField("date", T.DateType()),
-    ]
-)
 SESSION_FLAGS_SCHEMA = T.StructType(
     [
         T.StructField("date", T.DateType()),
-        T.StructField("session_id", T.StringType()),
-        T.StructField("device_category", T.StringType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("medium", T.StringType()),
+        *[T.StructField(name, T.StringType()) for name in ("session_id", "device_category", "source", "medium")],
         *[T.StructField(f, T.BooleanType()) for f in FLAG_EVENTS],
     ]
 )
 
 
-def _flag_partials(flat: DataFrame) -> DataFrame:
-    """Per (date, session) minima and flags of one batch; they merge by min and max."""
-    return (
-        flat.where(F.col("session_id").isNotNull())
-        .groupBy(F.col("event_dt").alias("date"), "session_id")
-        .agg(
-            F.min(F.struct("event_timestamp", "source", "medium")).alias("first_touch"),
-            F.min(F.when(F.col("device_category").isNotNull(), F.struct("event_timestamp", "device_category"))).alias(
-                "first_device"
-            ),
-            *[F.max(F.coalesce(F.col("event_name") == e, F.lit(False))).alias(f) for f, e in FLAG_EVENTS.items()],
-        )
-        .select(*FLAG_CONTRIB.fieldNames())
-    )
-
-
-def session_flag_rows(contrib: DataFrame, dates: list | None = None) -> DataFrame:
-    """Session-day rows merged from all contributions (optionally only some dates)."""
-    rows = contrib if dates is None else contrib.where(F.col("date").isin(*dates))
-    merged = rows.groupBy("date", "session_id").agg(
-        F.min("first_touch").alias("first_touch"),
-        F.min("first_device").alias("first_device"),
-        *[F.max(f).alias(f) for f in FLAG_EVENTS],
-    )
-    return merged.select(
-        "date",
-        "session_id",
-        F.col("first_device.device_category").alias("device_category"),
-        F.col("first_touch.source").alias("source"),
-        F.col("first_touch.medium").alias("medium"),
-        *FLAG_EVENTS.keys(),
-    )
-
-
 def streaming_session_funnel(
-    spark: SparkSession, source: str, root: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, source: str, root: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Maintain session-day funnel flags over the intraday stream; returns the final rows."""
     root = root or stream_root(spark, "session_funnel", source)
     result = f"{root}/session_flags"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        contrib = _flag_partials(flatten_events(batch))
-        commit_batch(contrib, root, batch_id)
-        dates = _touched(contrib, "date")
-        if not dates:
-            return
-        fresh = session_flag_rows(committed_contributions(spark, root, FLAG_CONTRIB), dates)
-        replace_partitions(fresh, result, "date")
-        if len(current_records(spark, result)) > COMPACT_AFTER:
-            write_table(read_table(spark, result, SESSION_FLAGS_SCHEMA), result, "date")
-
-    _run(read_event_stream(spark, source, files_per_batch), root, handle)
+    touches = event_touches(flatten_events(read_event_stream(spark, source, files_per_batch)))
+    with_device = F.when(F.col("device_category").isNotNull(), F.struct("event_timestamp", "device_category"))
+    flags = touches.where(F.col("session_id").isNotNull()).groupBy(F.col("event_dt").alias("date"), "session_id").agg(
+        F.min(F.struct("event_timestamp", "source", "medium")).alias("first_touch"),
+        F.min(with_device).alias("first_device"),
+        *[F.max(f).alias(f) for f in FLAG_EVENTS],
+    )
+    rows = flags.select(
+        "date", "session_id", "first_device.device_category", "first_touch.source", "first_touch.medium", *FLAG_EVENTS
+    )
+    _run(rows, root, lambda changed, batch_id: merge_by_date(changed, result, ["date", "session_id"]))
     return _final(spark, result, SESSION_FLAGS_SCHEMA)
 
 
-# ---- repeated transaction ids ---------------------------------------------------------
-
-TXN_CONTRIB = T.StructType(
-    [
-        T.StructField("transaction_id", T.StringType()),
-        T.StructField("events", T.LongType()),
-        T.StructField("revenue_sum", T.DoubleType()),
-    ]
-)
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("transaction_id", T.StringType()),
-        T.StructField("purchase_event_count", T.LongType()),
-        T.StructField("revenue_sum", T.DoubleType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-
-
-def repeated_transactions(contrib: DataFrame) -> DataFrame:
-    """Transaction ids on more than one purchase event, from all contributions."""
-    return (
-        contrib.groupBy("transaction_id")
-        .agg(F.sum("events").alias("purchase_event_count"), F.sum("revenue_sum").alias("revenue_sum"))
-        .where(F.col("purchase_event_count") > 1)
-    )
+ALERT_SCHEMA = "transaction_id string, purchase_event_count bigint, revenue_sum double, batch_id bigint"
 
 
 def streaming_duplicate_transactions(
-    spark: SparkSession, source: str, root: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, source: str, root: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Flag transaction ids as soon as a second purchase event carries them.
 
-    Each batch appends the ids that crossed from one event to more than one to an
-    alert table; the final result is the current repeated ids.
+    Each batch appends the repeated ids whose totals it changed to an alert table, so the
+    table grows with the repeats, not with the events. The result has the latest totals.
     """
     root = root or stream_root(spark, "duplicate_transactions", source)
-    alerts = f"{root}/alerts"
+    flat = flatten_events(read_event_stream(spark, source, files_per_batch))
+    totals = flat.where(is_purchase() & F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
+        F.count("*").alias("purchase_event_count"), F.sum("purchase_revenue").alias("revenue_sum")
+    )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        flat = flatten_events(batch)
-        contrib = (
-            flat.where(is_purchase() & F.col("transaction_id").isNotNull())
-            .groupBy("transaction_id")
-            .agg(F.count(F.lit(1)).alias("events"), F.sum("purchase_revenue").alias("revenue_sum"))
-        )
-        commit_batch(contrib, root, batch_id)
-        every = committed_contributions(spark, root, TXN_CONTRIB)
-        ids = contrib.select("transaction_id")
-        totals = repeated_transactions(every.join(ids, "transaction_id", "left_semi"))
-        before = contrib.select("transaction_id", F.col("events").alias("_new"))
-        crossed = totals.join(before, "transaction_id").where(F.col("purchase_event_count") - F.col("_new") <= 1)
-        commit_batch(crossed.drop("_new").withColumn("batch_id", F.lit(batch_id).cast("long")), f"{alerts}", batch_id)
-
-    _run(read_event_stream(spark, source, files_per_batch), root, handle)
-    every = committed_contributions(spark, root, TXN_CONTRIB)
-    if every is None:
-        return spark.createDataFrame([], "transaction_id string, purchase_event_count bigint, revenue_sum double")
-    return repeated_transactions(every)
-
-
-def duplicate_transaction_alerts(spark: SparkSession, root: str) -> DataFrame | None:
-    """Ids in the order they first repeated, with the batch that made them repeat."""
-    return committed_contributions(spark, f"{root}/alerts", ALERT_SCHEMA)
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        repeated = changed.where("purchase_event_count > 1").withColumn("batch_id", F.lit(batch_id).cast("long"))
+        repeated.write.mode("append").parquet(f"{root}/alerts")
+
+    _run(totals, root, handle)
+    latest = F.max_by(F.struct("purchase_event_count", "revenue_sum"), "batch_id").alias("latest")
+    return _alerts(spark, root).groupBy("transaction_id").agg(latest).select("transaction_id", "latest.*")
+
+
+def _alerts(spark: SparkSession, root: str) -> DataFrame:
+    try:
+        return spark.read.schema(ALERT_SCHEMA).parquet(f"{root}/alerts")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ALERT_SCHEMA)
+
+
+def duplicate_transaction_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Ids that repeat, with the batch that made them repeat."""
+    return _alerts(spark, root).groupBy("transaction_id").agg(F.min("batch_id").alias("batch_id"))

@@ -3,8 +3,11 @@
 import os
 import shutil
 
-from martlet.plans import jobs
-from martlet.sources.tables import current_records
+import pytest
+
+from martlet.plans import jobs, marts
+from martlet.sources.events import scan_flat_source, source_state
+from martlet.sources.tables import commits, current_records
 from tests.compare import assert_same_rows
 
 
@@ -17,15 +20,59 @@ def replace(data_dir, size, folder, name):
     shutil.copyfile(os.path.join(data_dir, size, name), os.path.join(folder, name))
 
 
-def test_stream_starts_anew_when_its_file_is_replaced(spark, data_dir, scratch_dir):
+@pytest.mark.parametrize(
+    "job,keys",
+    [
+        (jobs.streaming_daily_kpi, ["date"]),
+        (jobs.streaming_session_funnel, ["date", "session_id"]),
+        (jobs.streaming_duplicate_transactions, ["transaction_id"]),
+    ],
+)
+def test_stream_starts_anew_when_its_file_is_replaced(spark, data_dir, scratch_dir, job, keys):
     same, fresh = f"{scratch_dir}/same", f"{scratch_dir}/fresh"
+    replace(data_dir, "sf0.1", same, "web_events_intraday.parquet")
+    before = rows(job(spark, same))
     replace(data_dir, "sf0.001", same, "web_events_intraday.parquet")
-    before = rows(jobs.streaming_daily_kpi(spark, same))
-    replace(data_dir, "odd", same, "web_events_intraday.parquet")
-    replace(data_dir, "odd", fresh, "web_events_intraday.parquet")
-    after = rows(jobs.streaming_daily_kpi(spark, same))
+    replace(data_dir, "sf0.001", fresh, "web_events_intraday.parquet")
+    after = rows(job(spark, same))
     assert after != before
-    assert_same_rows(after, rows(jobs.streaming_daily_kpi(spark, fresh)), ["date"])
+    assert_same_rows(after, rows(job(spark, fresh)), keys)
+
+
+def test_resumed_build_starts_anew_when_events_are_replaced(spark, data_dir, scratch_dir):
+    replace(data_dir, "odd", scratch_dir, "web_events.parquet")
+    before = rows(jobs.build_marts(spark, scratch_dir))
+    replace(data_dir, "sf0.001", scratch_dir, "web_events.parquet")
+    after = rows(jobs.resume_mart_build(spark, scratch_dir))
+    assert after != before
+    assert_same_rows(after, rows(jobs.build_marts(spark, scratch_dir)), ["mart"])
+
+
+def test_second_refresh_and_upsert_write_re_exported_dates_alone(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    days = sorted(r[0] for r in spark.read.parquet(f"{folder}/web_events_restated.parquet").select("event_date").distinct().collect())
+    state = source_state(spark, jobs.events_path(folder))
+    for job, name in ((jobs.refresh_event_shards, "event_shards"), (jobs.upsert_daily_kpi_mart, "upserted_daily_kpi_mart")):
+        first = sorted(map(str, rows(job(spark, folder))))
+        table = jobs.workspace(spark, folder, f"{name}/{state}")
+        written = len(commits(spark, table))
+        assert sorted(map(str, rows(job(spark, folder)))) == first
+        new = commits(spark, table)[written:]
+        assert [[d.replace("-", "") for d in r["partitions"]] for r in new] == [days]
+
+
+def test_marts_are_published_together_or_not_at_all(spark, data_dir, scratch_dir, monkeypatch):
+    folder = os.path.join(data_dir, "sf0.001")
+    events = scan_flat_source(spark, jobs.events_path(folder))
+    got = {r["mart"]: r for r in marts.publish_marts(events, scratch_dir, jobs.MONTH).collect()}
+    assert set(got) == set(marts.MARTS)
+    published = {name: rows(mart) for name, mart in marts.published_marts(spark, scratch_dir).items()}
+    assert {name: len(mart) for name, mart in published.items()} == {name: r["row_count"] for name, r in got.items()}
+    failing = spark.createDataFrame([("made up for this test", False)], "check string, passed boolean")
+    monkeypatch.setattr(marts, "validate_marts_consistency", lambda *_: failing)
+    with pytest.raises(RuntimeError, match="made up for this test"):
+        marts.publish_marts(events.limit(50), scratch_dir, jobs.MONTH)
+    assert {name: rows(mart) for name, mart in marts.published_marts(spark, scratch_dir).items()} == published
 
 
 def test_mart_job_stores_what_it_returns(spark, data_dir):

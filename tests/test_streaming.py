@@ -1,5 +1,6 @@
 """Streams over the intraday export: final results equal batch, restarts count once."""
 
+import datetime as dt
 import os
 import time
 
@@ -9,6 +10,7 @@ import pytest
 from martlet.operators import funnels, kpis, quality
 from martlet.operators.flatten import flatten_events
 from martlet.sources.events import scan_events
+from martlet.sources.tables import current_records, read_table
 from martlet.streaming import intraday
 from tests.compare import assert_same_rows
 
@@ -43,10 +45,10 @@ def test_daily_kpi_stream_equals_batch_and_restart_counts_once(spark, stream_inp
     src, folder = stream_input
     root = os.path.join(scratch_dir, "state")
     batch = kpis.daily_kpi_mart(flatten_events(scan_events(spark, src))).withColumnRenamed("date", "date")
-    got = intraday.streaming_daily_kpi(spark, folder, root)
+    got = intraday.streaming_daily_kpi(spark, folder, root, files_per_batch=1)
     assert_same_rows(rows(got), rows(batch), ["date"])
     # A restart over the same input neither loses nor double-counts rows.
-    again = intraday.streaming_daily_kpi(spark, folder, root)
+    again = intraday.streaming_daily_kpi(spark, folder, root, files_per_batch=1)
     assert_same_rows(rows(again), rows(batch), ["date"])
 
 
@@ -58,26 +60,30 @@ def test_late_file_updates_its_date(spark, data_dir, scratch_dir):
     os.makedirs(folder)
     pq.write_table(table.slice(0, half), os.path.join(folder, "part-000.parquet"))
     root = os.path.join(scratch_dir, "state")
-    intraday.streaming_daily_kpi(spark, folder, root)
+    intraday.streaming_daily_kpi(spark, folder, root, files_per_batch=1)
     pq.write_table(table.slice(half), os.path.join(folder, "part-001.parquet"))
-    got = intraday.streaming_daily_kpi(spark, folder, root)
+    got = intraday.streaming_daily_kpi(spark, folder, root, files_per_batch=1)
     batch = kpis.daily_kpi_mart(flatten_events(scan_events(spark, src)))
     assert_same_rows(rows(got), rows(batch), ["date"])
 
 
-def test_replayed_batch_is_counted_once(spark, scratch_dir):
-    root = os.path.join(scratch_dir, "state")
-    df = spark.createDataFrame([("t1", 1, 5.0)], intraday.TXN_CONTRIB)
-    intraday.commit_batch(df, root, 0)
-    intraday.commit_batch(df, root, 0)
-    intraday.commit_batch(df, root, 1)
-    got = intraday.repeated_transactions(intraday.committed_contributions(spark, root, intraday.TXN_CONTRIB)).collect()
-    assert [(r["transaction_id"], r["purchase_event_count"]) for r in got] == [("t1", 2)]
+def test_repeated_batch_leaves_the_same_table_and_other_dates_alone(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "sessions")
+    schema = "date date, session_id string, revenue double"
+    day, other = dt.date(2021, 1, 30), dt.date(2021, 1, 31)
+    keys = ["date", "session_id"]
+    intraday.merge_by_date(spark.createDataFrame([(day, "a", 1.0), (day, None, 2.0), (other, "a", 3.0)], schema), table, keys)
+    changed = spark.createDataFrame([(day, "a", 5.0), (day, None, 6.0), (day, "b", 7.0)], schema)
+    for _ in range(2):
+        intraday.merge_by_date(changed, table, keys)
+        got = {tuple(r) for r in read_table(spark, table, changed.schema).collect()}
+        assert got == {(day, "a", 5.0), (day, None, 6.0), (day, "b", 7.0), (other, "a", 3.0)}
+        assert current_records(spark, table)[-1]["partitions"] == ["2021-01-30"]
 
 
 def test_session_funnel_stream_equals_batch(spark, stream_input, scratch_dir):
     src, folder = stream_input
-    got = intraday.streaming_session_funnel(spark, folder, os.path.join(scratch_dir, "state"))
+    got = intraday.streaming_session_funnel(spark, folder, os.path.join(scratch_dir, "state"), files_per_batch=1)
     batch = funnels.session_flags(flatten_events(scan_events(spark, src)))
     assert_same_rows(rows(got), rows(batch), ["date", "session_id"])
 
@@ -85,9 +91,8 @@ def test_session_funnel_stream_equals_batch(spark, stream_input, scratch_dir):
 def test_duplicate_transactions_stream_equals_batch(spark, stream_input, scratch_dir):
     src, folder = stream_input
     root = os.path.join(scratch_dir, "state")
-    got = intraday.streaming_duplicate_transactions(spark, folder, root)
+    got = intraday.streaming_duplicate_transactions(spark, folder, root, files_per_batch=1)
     batch = quality.dq_duplicate_transactions(flatten_events(scan_events(spark, src)))
     assert_same_rows(rows(got), rows(batch), ["transaction_id"])
-    alerts = intraday.duplicate_transaction_alerts(spark, root)
-    alerted = set() if alerts is None else {r["transaction_id"] for r in alerts.collect()}
+    alerted = {r["transaction_id"] for r in intraday.duplicate_transaction_alerts(spark, root).collect()}
     assert alerted == {r["transaction_id"] for r in batch.collect()}
