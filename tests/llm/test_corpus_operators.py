@@ -189,3 +189,47 @@ def test_pipeline_keeps_clean_documents(spark, data_dir):
     leaked = decontamination.find_leaks(before, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct().count()
     assert groups - leaked - 3 <= after.count() <= groups
     assert after.where("size(token_ids) > 0").count() >= 0.95 * after.count()
+
+
+def test_every_operator_takes_an_empty_table(spark):
+    none = frame(spark, [])
+    items = spark.createDataFrame([], "item_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
+    vectors = vector_search.quantize(spark.createDataFrame([], "vec_id long, embedding array<float>"))
+    results = [
+        toxicity.score_toxicity(none, toxicity.fit_toxicity(none, labels)),
+        simhash.near_duplicates(none),
+        token_counts.section_tokens(none, vocabulary("byte_bpe_50k.tiktoken")),
+        quality.score_quality(none, quality.fit_quality(none, labels)),
+        line_dedup.remove_spans(none, line_dedup.repeated_passages(none)),
+        vector_search.top_k(vectors, F.col("vec_id") % 20 == 0),
+        language.identify_language(none, language.fit_languages(none)),
+        licenses.license_spans(none),
+        bpe.decode_documents(bpe.encode_documents(none, vocabulary("word_bpe_49k.json")), vocabulary("word_bpe_49k.json")),
+        decontamination.find_leaks(none, items),
+    ]
+    assert [r.count() for r in results] == [0] * 10
+
+
+def test_stages_keep_rows_without_id_and_repeated_rows(spark, scratch_dir):
+    """Each stage on its own input: nulls in every column, repeated rows, columns with clashing names."""
+    leak, clean = words(900, 40, "mnopqrst"), words(901, 60)
+    folder = os.path.join(scratch_dir, "tables")
+    spark.createDataFrame([(1, leak), (None, None)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    schema = "doc_id long, text string, lang string, source string, token_ids string, fingerprint string, digest string, start string, _words string"
+    other = (None, None, "old", "old", "old", "old", "old")
+    rows = [(None, clean, *other), (None, None, *other), (3, clean, "aa", *other[1:]), (3, clean, "aa", *other[1:]), (4, None, *other), (5, words(902, 30) + " " + leak, *other)]
+    docs = spark.createDataFrame(rows, schema)
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES:
+        result = stage(spark, docs, folder)
+        assert result.columns == docs.columns or name == "token ids"
+        kept[name] = Counter(r.doc_id for r in result.collect())
+    everything = Counter({None: 2, 3: 2, 4: 1, 5: 1})
+    assert kept == {
+        "language identification": Counter({None: 1, 3: 2, 5: 1}),  # a null text has no language
+        "near duplicates": everything,
+        "repeated passages": everything,
+        "benchmark leaks": everything - Counter({5: 1}),
+        "token ids": everything,
+    }
