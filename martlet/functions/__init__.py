@@ -1,35 +1 @@
-"""Column helpers: parameter lookup, session key, channel rules, safe ratios, calendar."""
-
-from martlet.functions.columns import (
-    CHANNEL_RULES,
-    channel_group,
-    event_param,
-    month_start,
-    point_change,
-    ratio_or_null,
-    ratio_or_zero,
-    relative_change,
-    session_key,
-    source_medium,
-    week_of_month,
-    week_start,
-    weekday_index,
-    weekday_name,
-)
-
-__all__ = [
-    "CHANNEL_RULES",
-    "channel_group",
-    "event_param",
-    "month_start",
-    "point_change",
-    "ratio_or_null",
-    "ratio_or_zero",
-    "relative_change",
-    "session_key",
-    "source_medium",
-    "week_of_month",
-    "week_start",
-    "weekday_index",
-    "weekday_name",
-]
+"""Column expressions shared by the operators."""

@@ -7,20 +7,6 @@ from pyspark.sql import functions as F
 
 from martlet.functions.columns import NOT_SET, event_param, session_key
 
-FLAT_COLUMNS = [
-    "event_dt",
-    "event_timestamp",
-    "user_pseudo_id",
-    "event_name",
-    "device_category",
-    "source",
-    "medium",
-    "transaction_id",
-    "purchase_revenue",
-    "ga_session_id",
-    "session_id",
-]
-
 
 def parse_event_date(col="event_date"):
     """yyyyMMdd text to a date; text that is not a valid date fails the job.

@@ -16,7 +16,7 @@ def item_category_kpis(raw: DataFrame) -> DataFrame:
     """Monthly item views, cart adds, purchase sessions, quantity and revenue per category.
 
     Each product entry is paired with its event; categories are exact text, NULL its
-    own group. Only the event fields and item leaves used here are read.
+    own group. Scan with ITEM_READ_SCHEMA to read no more than is used here.
     """
     ga = event_param("event_params", "ga_session_id", "int_value")
     entries = raw.select(

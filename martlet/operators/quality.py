@@ -18,20 +18,17 @@ from martlet.operators.touches import is_purchase, purchase_revenue_term
 def profile_coverage(ev: DataFrame) -> DataFrame:
     """First and last date, number of dates, events and distinct users: one row.
 
-    Dates and users are counted in two separate partial aggregations (one per
-    distinct column) instead of one expanded distinct aggregate; the user count joins
-    the row as a scalar subquery.
+    Events are reduced to one row per (date, user) first, so the two distinct counts see
+    few rows and the events are read once.
     """
-    users = ev.where(F.col("user_pseudo_id").isNotNull()).select("user_pseudo_id").distinct().agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    days = ev.groupBy("event_dt").agg(F.count(F.lit(1)).alias("events"))
-    return days.agg(
+    pairs = ev.groupBy("event_dt", "user_pseudo_id").agg(F.count("*").alias("events"))
+    return pairs.agg(
         F.min("event_dt").alias("min_event_date"),
         F.max("event_dt").alias("max_event_date"),
-        F.count("event_dt").cast("long").alias("day_count"),
+        F.count_distinct("event_dt").alias("day_count"),
         F.coalesce(F.sum("events"), F.lit(0)).cast("long").alias("event_count"),
-    ).select("*", users.scalar().cast("long").alias("user_count"))
+        F.count_distinct("user_pseudo_id").alias("user_count"),
+    )
 
 
 def profile_event_mix(ev: DataFrame) -> DataFrame:

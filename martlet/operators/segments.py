@@ -268,7 +268,7 @@ def kpi_decomposition(context: DataFrame) -> DataFrame:
     )
 
 
-def _two_month_sums(seg: DataFrame, month, measures: list[str]) -> DataFrame:
+def _two_month_sums(seg: DataFrame, month, measures: list[str], dimensions: list[str] = SEGMENT) -> DataFrame:
     cur = _date(month)
     prev = F.add_months(cur, -1)
     m = month_start("date")
@@ -277,7 +277,7 @@ def _two_month_sums(seg: DataFrame, month, measures: list[str]) -> DataFrame:
     for name in measures:
         aggs.append(F.coalesce(F.sum(F.when(m == cur, F.col(name))), F.lit(0)).alias(f"current_{name}"))
         aggs.append(F.coalesce(F.sum(F.when(m == prev, F.col(name))), F.lit(0)).alias(f"previous_{name}"))
-    return rows.groupBy(*SEGMENT).agg(*aggs)
+    return rows.groupBy(*dimensions).agg(*aggs)
 
 
 def segment_risk(seg: DataFrame, month, k: int = 6, channel_group=None, device_category=None, user_type=None) -> DataFrame:
@@ -302,13 +302,17 @@ def segment_risk(seg: DataFrame, month, k: int = 6, channel_group=None, device_c
     return ranked.select("rank", *SEGMENT, "previous", "current", "loss", "change")
 
 
-def segment_cvr_change(seg: DataFrame, month) -> DataFrame:
-    """Session CVR of each segment in `month` and the month before, and its point change."""
-    sums = _two_month_sums(seg, month, ["sessions", "purchase_sessions"])
+def segment_cvr_change(seg: DataFrame, month, dimensions: list[str] = SEGMENT, k: int | None = None) -> DataFrame:
+    """Session CVR of each segment in `month` and the month before, and its point change.
+
+    `dimensions` are columns of the daily segment mart, source_medium among them. With
+    `k`, only the k segments whose CVR fell most are returned, ties in order of their keys.
+    """
+    sums = _two_month_sums(seg, month, ["sessions", "purchase_sessions"], dimensions)
     cur_cvr = ratio_or_null("current_purchase_sessions", "current_sessions")
     prev_cvr = ratio_or_null("previous_purchase_sessions", "previous_sessions")
-    return sums.select(
-        *SEGMENT,
+    changes = sums.select(
+        *dimensions,
         F.col("current_sessions").cast("long").alias("current_sessions"),
         F.col("current_purchase_sessions").cast("long").alias("current_purchase_sessions"),
         F.col("previous_sessions").cast("long").alias("previous_sessions"),
@@ -317,6 +321,9 @@ def segment_cvr_change(seg: DataFrame, month) -> DataFrame:
         prev_cvr.alias("previous_cvr"),
         (cur_cvr - prev_cvr).alias("cvr_point_change"),
     )
+    if k is None:
+        return changes
+    return changes.orderBy(F.asc_nulls_last("cvr_point_change"), *dimensions).limit(k)
 
 
 def dimension_values(seg: DataFrame) -> DataFrame:

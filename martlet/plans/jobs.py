@@ -20,7 +20,7 @@ from martlet.functions.columns import event_param, has_event_param
 from martlet.operators import approx, diagnosis, funnels, items, kpis, orders, quality, scorecards, segments, trends
 from martlet.operators.flatten import flatten_events, parse_event_date
 from martlet.plans import marts
-from martlet.schemas import DAILY_KPI_SCHEMA, MONTHLY_KPI_SCHEMA
+from martlet.schemas import DAILY_KPI_SCHEMA, ITEM_READ_SCHEMA, MONTHLY_KPI_SCHEMA
 from martlet.sources import csv_io
 from martlet.sources.events import merge_intraday, refresh_events, restated_dates, scan_events, scan_flat_source, source_state, table_path
 from martlet.sources.tables import current_records, new_version_id, read_table, write_table
@@ -142,31 +142,31 @@ def upsert_daily_kpi_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.upsert_daily_kpi_mart(scan_flat_source(spark, events_path(data_dir, "web_events_restated")), root)
 
 
-def nightly_mart_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def nightly_mart_run(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
     """All six marts over final, re-exported and provisional shards, checked and published as one set."""
     final, restated, provisional = (
         scan_flat_source(spark, events_path(data_dir, name)) for name in ("web_events", "web_events_restated", "web_events_intraday")
     )
     events = merge_intraday(refresh_events(final, restated), provisional)
-    return marts.publish_marts(events, workspace(spark, data_dir, "published_marts"), MONTH)
+    return marts.publish_marts(events, workspace(spark, data_dir, "published_marts"), month)
 
 
-def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_marts(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
     target = workspace(spark, data_dir, "marts")
     raw = scan_flat_source(spark, events_path(data_dir), START, END)
-    return marts.build_marts(raw, target, MONTH, source_key=f"{data_dir}|{source_state(spark, events_path(data_dir))}|{START}|{END}")
+    return marts.build_marts(raw, target, month, source_key=f"{data_dir}|{source_state(spark, events_path(data_dir))}|{START}|{END}")
 
 
-def resume_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_mart_build(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
     target = workspace(spark, data_dir, "marts")
     raw = scan_flat_source(spark, events_path(data_dir), START, END)
-    return marts.resume_mart_build(raw, target, MONTH, source_key=f"{data_dir}|{source_state(spark, events_path(data_dir))}|{START}|{END}")
+    return marts.resume_mart_build(raw, target, month, source_key=f"{data_dir}|{source_state(spark, events_path(data_dir))}|{START}|{END}")
 
 
-def rebuild_marts_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_marts_after_refresh(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
     refreshed = refresh_event_shards(spark, data_dir).where(F.col("event_date").between(START, END))
     target = workspace(spark, data_dir, "refreshed_marts")
-    return marts.build_marts(refreshed, target, MONTH, source_key=f"{data_dir}|refreshed|{START}|{END}")
+    return marts.build_marts(refreshed, target, month, source_key=f"{data_dir}|refreshed|{START}|{END}")
 
 
 def export_mart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,10 +231,10 @@ def monthly_selection_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.monthly_selection_kpis(touches(spark, data_dir))
 
 
-def current_month_kpi_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_month_kpi_mart(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
     """Scorecard from the stored monthly mart, which is brought up to date first."""
     monthly = monthly_kpi_mart(spark, data_dir)
-    return _replace_mart(spark, data_dir, "current_month_kpi_mart", scorecards.current_month_kpi_mart(monthly, MONTH))
+    return _replace_mart(spark, data_dir, "current_month_kpi_mart", scorecards.current_month_kpi_mart(monthly, month))
 
 
 def channel_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,11 +242,11 @@ def channel_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_category_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return items.item_category_kpis(scan_events(spark, events_path(data_dir), START, END))
+    return items.item_category_kpis(scan_events(spark, events_path(data_dir), START, END, ITEM_READ_SCHEMA))
 
 
-def item_category_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return items.item_category_change(item_category_kpis(spark, data_dir), MONTH)
+def item_category_change(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
+    return items.item_category_change(item_category_kpis(spark, data_dir), month)
 
 
 # ---- profiling, quality and validation -------------------------------------------------
@@ -337,13 +337,14 @@ def trailing_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.trailing_period_comparison(flat(spark, data_dir))
 
 
-def revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scorecards.revenue_attribution(monthly_mart(spark, data_dir), MONTH)
+def revenue_attribution(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
+    return scorecards.revenue_attribution(monthly_mart(spark, data_dir), month)
 
 
-def kpi_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_context(spark: SparkSession, data_dir: str, month: str = MONTH, **selection: str) -> DataFrame:
+    """KPIs of a selection; name its channel_group, device_category or user_type, or none for all."""
     ev = flat(spark, data_dir)
-    return segments.kpi_context(kpis.monthly_kpi_mart(ev), segments.daily_segment_mart(ev), MONTH)
+    return segments.kpi_context(kpis.monthly_kpi_mart(ev), segments.daily_segment_mart(ev), month, **selection)
 
 
 def kpi_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,8 +389,8 @@ def funnel_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.funnel_dropoff(monthly_funnel_mart(spark, data_dir))
 
 
-def funnel_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnels.funnel_period_comparison(monthly_funnel_mart(spark, data_dir), MONTH)
+def funnel_period_comparison(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
+    return funnels.funnel_period_comparison(monthly_funnel_mart(spark, data_dir), month)
 
 
 # ---- segment diagnostics ------------------------------------------------------------------
@@ -403,22 +404,22 @@ def segment_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_daily_series(segment_mart(spark, data_dir))
 
 
-def segment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_risk(segment_mart(spark, data_dir), MONTH)
+def segment_risk(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
+    return segments.segment_risk(segment_mart(spark, data_dir), month)
 
 
-def segment_cvr_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_cvr_change(segment_mart(spark, data_dir), MONTH)
+def segment_cvr_change(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
+    return segments.segment_cvr_change(segment_mart(spark, data_dir), month)
 
 
 def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.dimension_values(segment_mart(spark, data_dir))
 
 
-def segment_drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_drill_down(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
     seg = segment_mart(spark, data_dir)
     return segments.segment_drill_down(
-        segments.segment_daily_series(seg), segments.segment_risk(seg, MONTH), MONTH
+        segments.segment_daily_series(seg), segments.segment_risk(seg, month), month
     )
 
 

@@ -109,20 +109,10 @@ FLAT_READ_SCHEMA = T.StructType(
     ]
 )
 
-FLAT_EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("event_dt", T.DateType()),
-        T.StructField("event_timestamp", T.LongType()),
-        T.StructField("user_pseudo_id", T.StringType()),
-        T.StructField("event_name", T.StringType()),
-        T.StructField("device_category", T.StringType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("medium", T.StringType()),
-        T.StructField("transaction_id", T.StringType()),
-        T.StructField("purchase_revenue", T.DoubleType()),
-        T.StructField("ga_session_id", T.LongType()),
-        T.StructField("session_id", T.StringType()),
-    ]
+# What the item-category drill-down reads: no product names or other long texts.
+ITEM_READ_SCHEMA = T.StructType(
+    [FLAT_READ_SCHEMA[name] for name in ("event_date", "event_name", "event_params", "user_pseudo_id")]
+    + [T.StructField("items", T.ArrayType(T.StructType([f for f in ITEM.fields if f.name in ("item_category", "quantity", "item_revenue")])))]
 )
 
 COUNT_MEASURES = ["sessions", "users", "purchasers", "purchase_sessions", "orders"]
@@ -138,6 +128,3 @@ def _kpi_fields():
 
 DAILY_KPI_SCHEMA = T.StructType([T.StructField("date", T.DateType())] + _kpi_fields())
 MONTHLY_KPI_SCHEMA = T.StructType([T.StructField("month", T.DateType())] + _kpi_fields())
-
-# CSV exports of the monthly marts may carry the month as yyyy-MM or yyyy-MM-dd text.
-MONTHLY_KPI_CSV_SCHEMA = T.StructType([T.StructField("month", T.StringType())] + _kpi_fields())

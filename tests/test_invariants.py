@@ -29,8 +29,8 @@ READ_ONLY = [
 ]
 PYTHON_OPERATORS = ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"]
 # Jobs whose output carries the nested columns, so their scans read them.
-NESTED_OUTPUT = {"scan_events_job", "event_param_lookup", "merge_intraday_events", "item_category_kpis",
-                 "item_category_change"}
+NESTED_OUTPUT = {"scan_events_job", "event_param_lookup", "merge_intraday_events"}
+ITEMS_OUTPUT = {"item_category_kpis", "item_category_change"}
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
@@ -42,7 +42,8 @@ def test_plan_has_no_python_and_prunes_the_scan(spark, data_dir, name):
     assert schemas, name
     if name not in NESTED_OUTPUT:
         for schema in schemas:
-            assert "items:" not in schema and "platform:" not in schema and "stream_id:" not in schema, (name, schema)
+            assert "item_name:" not in schema and ("items:" not in schema or name in ITEMS_OUTPUT)
+            assert "platform:" not in schema and "stream_id:" not in schema, (name, schema)
     assert "PushedFilters" in plan
 
 
