@@ -14,15 +14,16 @@ from tests.plans_text import plan_text
 # run Spark actions when called, and are covered by their own tests.
 READ_ONLY = [
     "scan_events_job", "flatten_events_job", "event_param_lookup", "merge_intraday_events",
-    "daily_mart", "monthly_mart", "segment_mart", "daily_kpi_mart", "monthly_kpi_mart", "session_flags", "daily_funnel_mart", "monthly_funnel_mart",
-    "monthly_funnel_by_segment", "user_first_seen", "daily_segment_mart", "monthly_segment_kpis",
-    "current_month_kpi_mart", "channel_mapping", "item_category_kpis", "item_category_change",
+    "daily_mart", "monthly_mart", "segment_mart", "session_flags",
+    "revenue_tracking_gaps", "weekly_user_retention",
+    "monthly_funnel_by_segment", "user_first_seen", "monthly_segment_kpis",
+    "channel_mapping", "item_category_kpis", "item_category_change",
     "profile_coverage", "profile_event_mix", "profile_monthly_kpis", "profile_daily_completeness",
     "dq_missing_identifiers", "dq_purchase_transactions", "dq_duplicate_transactions",
     "dq_revenue_reconciliation", "dq_session_grain", "dq_cross_day_sessions", "validate_mart_summary",
     "validate_monthly_rollup", "validate_raw_vs_mart", "approx_daily_distincts", "approx_monthly_distincts",
     "approx_segment_sessions", "trailing_period_comparison", "revenue_attribution", "kpi_context",
-    "kpi_decomposition", "funnel_dropoff", "funnel_period_comparison", "segment_kpis", "segment_daily_series",
+    "kpi_decomposition", "segment_kpis", "segment_daily_series",
     "segment_risk", "segment_cvr_change", "dimension_values", "segment_drill_down", "segment_moving_average",
     "segment_period_deltas", "period_totals", "weekly_rollup", "monthly_rollup", "weekday_seasonality",
     "kpi_trend", "period_deltas", "series_extremes", "period_detail", "calendar_attributes",
@@ -33,20 +34,29 @@ NESTED_OUTPUT = {"scan_events_job", "event_param_lookup", "merge_intraday_events
 ITEMS_OUTPUT = {"item_category_kpis", "item_category_change"}
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
-def test_plan_has_no_python_and_prunes_the_scan(spark, data_dir, name):
-    plan = plan_text(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
+def check_plan(plan, name):
     for op in PYTHON_OPERATORS:
         assert op not in plan, f"{name} runs Python: {op}"
     schemas = re.findall(r"ReadSchema: (struct<.*>)", plan)
     assert schemas, name
     if name not in NESTED_OUTPUT:
         for schema in schemas:
-            assert "item_name:" not in schema and ("items:" not in schema or name in ITEMS_OUTPUT)
+            assert "item_name:" not in schema and ("items:" not in schema or name in ITEMS_OUTPUT), (name, schema)
             assert "platform:" not in schema and "stream_id:" not in schema, (name, schema)
     assert "PushedFilters" in plan
 
 
+@pytest.mark.parametrize("name", READ_ONLY)
+def test_plan_has_no_python_and_prunes_the_scan(spark, data_dir, name):
+    check_plan(plan_text(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))), name)
+
+
+@pytest.mark.parametrize("mart", [funnels.daily_funnel_mart, funnels.monthly_funnel_mart])
+def test_plan_of_a_written_funnel(spark, data_dir, mart):
+    """The jobs return what they stored, so the plan that fills the table is checked here."""
+    check_plan(plan_text(mart(jobs.flat(spark, os.path.join(data_dir, "sf0.001")))), mart.__name__)
+
+
 @pytest.mark.parametrize(
     "mart,keys",
     [
