@@ -22,22 +22,26 @@ UNITS = "array<struct<start: int, end: int, words: int, digest: binary, again: b
 
 
 def _units(text: str, min_words: int) -> list[dict]:
-    """Lines and sentences of at least `min_words` words, with character offsets."""
-    found, seen, line_start = [], set(), 0
+    """Lines and sentences of at least `min_words` words, with character offsets.
+
+    `again` marks a unit that stands earlier in the text as well, apart from this place: the
+    line around a sentence is no earlier place of it.
+    """
+    found, first_end, line_start = [], {}, 0
 
     def add(start: int, end: int) -> None:
         words = text[start:end].lower().split()
         if len(words) >= min_words:
             digest = xxhash.xxh3_128_digest(" ".join(words).encode())
-            found.append({"start": start, "end": end, "words": len(words), "digest": digest, "again": digest in seen})
-            seen.add(digest)
+            again = first_end.setdefault(digest, end) <= start
+            found.append({"start": start, "end": end, "words": len(words), "digest": digest, "again": again})
 
     for line in text.split("\n"):
         line_end = line_start + len(line)
         before = len(found)
         add(line_start, line_end)
         if len(found) > before:
-            sentences = [m.span() for m in SENTENCE.finditer(text, line_start, line_end) if m.end() > m.start()]
+            sentences = [m.span() for m in SENTENCE.finditer(text, line_start, line_end) if m.group().strip()]
             if len(sentences) > 1:
                 for start, end in sentences:
                     add(start, end)

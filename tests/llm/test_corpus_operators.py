@@ -115,6 +115,13 @@ def test_repeated_passages_keep_the_first_place_and_exact_offsets(spark):
     assert left == dict(enumerate(texts)) | {1: words(2, 20) + ".\n" + words(3, 9), 2: ""}
 
 
+def test_a_line_that_ends_in_white_space_is_no_repeat_of_itself(spark):
+    texts = [words(i, 12) + "." + end + words(i + 50, 12) + "." + end for i, end in enumerate([" \n", "\r\n", "\t\n", "\u00a0\n"])]
+    twice = words(9, 12) + ". \r\n"
+    spans = line_dedup.repeated_passages(frame(spark, [*texts, twice + twice])).collect()
+    assert {(r.doc_id, r.start >= len(twice)) for r in spans} == {(4, True)}
+
+
 def test_vector_search_equals_brute_force_with_ties(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(900, 6)).round(1)
