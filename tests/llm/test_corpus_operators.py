@@ -122,6 +122,19 @@ def test_a_line_that_ends_in_white_space_is_no_repeat_of_itself(spark):
     assert {(r.doc_id, r.start >= len(twice)) for r in spans} == {(4, True)}
 
 
+def test_repeats_are_cut_whole_in_short_lines_other_wrapping_and_scripts_without_spaces(spark):
+    verse = "\n".join(words(i, 3) for i in range(20)) + "\n" + words(20, 9) + "\n" + words(21, 2)
+    prose = ". ".join(words(i, n).capitalize() for i, n in enumerate([12, 3, 4, 15, 2], 30)) + "."
+    wrapped = "\r\n".join(" ".join(prose.split()[i : i + 5]) for i in range(0, 36, 5))
+    han = "".join(chr(0x4E00 + 37 * i) for i in range(40))
+    thai = "".join(chr(0x0E01 + 7 * i % 40) for i in range(60))
+    pairs = [(verse, verse), (prose, wrapped), (han + "。", han[:25] + "\n" + han[25:] + "。"), (thai, thai)]
+    texts = [f"{words(60 + i, 20)}\n\n{p}\n\n{words(80 + i, 20)}" for i, p in enumerate([a for a, _ in pairs] + [b for _, b in pairs])]
+    docs = frame(spark, [*texts, "\u4e00\u4e01\u3002", "\u4e00\u4e01\u3002"])
+    left = {r.doc_id: r.text for r in line_dedup.remove_spans(docs, line_dedup.repeated_passages(docs)).collect()}
+    assert left == {r.doc_id: r.text for r in docs.collect()} | {i: words(60 + i, 20) + "\n" + words(80 + i, 20) for i in range(4, 8)}
+
+
 def test_vector_search_equals_brute_force_with_ties(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(900, 6)).round(1)
