@@ -125,15 +125,13 @@ def _classify(column: pa.Array, trees: LanguageTrees) -> tuple[list[str], np.nda
         rows = len(offsets) - 1
         lengths = np.zeros((rows, len(trees.languages)))
         full = np.flatnonzero(np.diff(offsets))
-        letters = np.zeros(rows, np.int64)
         if len(full):
             bits = trees.bits[_contexts(data, offsets, trees.alphabet, trees.size)]
             lengths[full] = np.add.reduceat(bits, offsets[full], axis=0, dtype=np.float64)
-            letters[full] = np.add.reduceat((SYMBOLS[data] != SEPARATOR).astype(np.int64), offsets[full])
         best = lengths.argmin(1)
         share = np.exp2(np.maximum(lengths.min(1, keepdims=True) - lengths, -1000)).sum(1)
-        names += [trees.languages[k] if some else UNKNOWN for k, some in zip(best, letters)]
-        scores.append(np.where(letters > 0, 1 / share, 0.0))
+        names += [trees.languages[k] for k in best]
+        scores.append(1 / share)
     return names, np.concatenate(scores or [np.zeros(0)])
 
 
@@ -141,8 +139,8 @@ def identify_language(documents: DataFrame, trees: LanguageTrees) -> DataFrame:
     """`documents` with lang_pred and score, replacing columns of these names.
 
     score is the probability of lang_pred among the learned languages, all equally
-    likely beforehand. Null texts and texts without a letter get `und` and score 0, and
-    so does every text if no language was learned. Repeated rows get equal results.
+    likely beforehand. Null texts and texts without a letter of any script get `und` and
+    score 0, and so does every text if no language was learned. Repeated rows get equal results.
     """
     if not trees.languages:
         return documents.withColumn("lang_pred", F.lit(UNKNOWN)).withColumn("score", F.lit(0.0))
@@ -155,4 +153,7 @@ def identify_language(documents: DataFrame, trees: LanguageTrees) -> DataFrame:
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     found = documents.withColumn("_language", classify("text"))
-    return found.withColumns({"lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")}).drop("_language")
+    lettered = F.col("text").rlike(r"\p{L}")
+    return found.withColumns({
+        "lang_pred": F.when(lettered, F.col("_language.lang_pred")).otherwise(UNKNOWN),
+        "score": F.when(lettered, F.col("_language.score")).otherwise(0.0)}).drop("_language")

@@ -49,6 +49,13 @@ def test_language_is_right_on_held_out_texts_and_unknown_without_letters(spark):
     assert found[:4] == ["und"] * 4 and "und" not in found[4:]
 
 
+def test_symbols_digits_and_spaces_of_any_script_are_no_language(spark):
+    trees = language.fit_languages(frame(spark, [words(1, 30), "éèüß " * 9], ["aa", "bb"]))
+    texts = ["😀 🎉", "— – …", "“ ” ‘ ’", "\u00a0\u3000", "٣٤٥ ४५", "“é”", "漢"]
+    got = language.identify_language(frame(spark, texts), trees).orderBy("doc_id").collect()
+    assert [r.lang_pred == "und" for r in got] == [r.score == 0 for r in got] == [True] * 5 + [False] * 2
+
+
 def test_code_length_is_that_of_the_context_tree():
     trees = language._freeze(np.array(["xx"] * 2), np.array([(32 << 16) | (32 << 8) | 97, (32 << 16) | (97 << 8) | 98]), np.array([3, 1]))
     a, b, space = trees.alphabet[97], trees.alphabet[98], trees.alphabet[32]
