@@ -168,6 +168,20 @@ def test_license_phrases_and_changed_notices(spark):
     assert [got[i + 4].n_words for i in range(5)] == [0, 0, 0, 0, 1]
 
 
+def test_standard_notices_name_their_own_licence_alone(spark):
+    gnu = "under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or"
+    creative = "This work is licensed under a Creative Commons {} International License."
+    notices = {
+        gnu.format("General", 3): {"gpl-3"}, gnu.format("General", 2): {"gpl-2"}, gnu.format("Lesser General", 3): {"lgpl"}, gnu.format("Affero General", 3): set(),
+        "subject to the terms of the Mozilla Public License, v. 2.0. If a copy": {"mpl-2"}, "the Mozilla Public License, v. 1.1": set(),
+        creative.format("Attribution 4.0"): {"cc-by"}, creative.format("Attribution-ShareAlike 4.0"): {"cc-by-sa"},
+        creative.format("Attribution-NonCommercial 4.0"): {"cc-by-nc"}, "Licensed under the Apache License, Version 2.0 (the License)": {"apache-2"},
+        "Permission is granted, free of charge, to any person obtaining a copy of this software and": {"mit"},
+    }
+    got = licenses.license_spans(frame(spark, list(notices))).orderBy("doc_id").collect()
+    assert [{s.label for s in r.spans} for r in got] == list(notices.values())
+
+
 def test_bpe_equals_the_library_and_decodes(spark, odd):
     file = vocabulary("word_bpe_49k.json")
     library = tokenizers.Tokenizer.from_file(file)
