@@ -1,11 +1,10 @@
-"""Near-duplicate documents by SimHash fingerprints and multi-index hashing.
+"""Near-duplicate documents by SimHash fingerprints and their neighbours.
 
 A bit of a fingerprint is set if more than half of the text's word shingles have it set
 in their 64-bit hash, so texts that share most shingles get fingerprints that differ in
 few bits. To link fingerprints that differ in at most 2r bits without comparing pairs,
-the fingerprint is cut into segments, and within each segment all values at up to r
-differing bits are enumerated, the other segments kept as they are or enumerated in turn.
-Two fingerprints differ in at most 2r bits exactly if they meet at such a value.
+all values at up to r differing bits of each whole fingerprint are enumerated. Two
+fingerprints differ in at most 2r bits exactly if they meet at such a value.
 """
 
 from __future__ import annotations
@@ -59,8 +58,7 @@ def add_fingerprint(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def _flips(radius: int) -> list[int]:
-    """Masks of up to `radius` bits, as signed 64-bit numbers; both segments of 32 bits
-    are enumerated, alone and together."""
+    """Masks of up to `radius` bits, as signed 64-bit numbers."""
     masks = [sum(1 << b for b in bits) for n in range(radius + 1) for bits in combinations(range(BITS), n)]
     return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
 
@@ -69,8 +67,8 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """(node, other) edges that join all fingerprints at `max_bits` or fewer bits.
 
     `prints` holds distinct (fingerprint, node). max_bits is even. Every fingerprint
-    goes to the table entries around it (65 for 2 bits); those that meet at an entry are
-    linked to the smallest node there once their full distance is verified. An entry can
+    goes to the values around it (65 for 2 bits), the entries; those that meet at an entry
+    are linked to the smallest node there, as they differ in `max_bits` at most. An entry can
     only be reached by the fingerprints around it, so no entry is ever large. The edges
     hold a path between any two linked fingerprints, not an edge for each pair.
     """
