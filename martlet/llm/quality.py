@@ -158,7 +158,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality",
     encoded = rows.mapInArrow(encode, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, label double, passages long, features binary")
     # Documents with more passages than this would leave no room for others.
     encoded = encoded.where(F.col("passages") <= max_passages // 20)
-    table = encoded.toArrow().to_pandas().sort_values(["doc_id", "passages"])
+    encoded = encoded.withColumn("order", F.xxhash64("doc_id"))  # as in hash_sample
+    table = encoded.toArrow().to_pandas().sort_values(["order", "doc_id", "passages"])
     table = table[table["passages"].cumsum() <= max_passages]
     if not len(table):
         return None

@@ -77,6 +77,13 @@ def test_classifiers_separate_held_out_texts(spark):
     assert all((r.score >= 0.3) == (r.doc_id % 2 == 0) for r in scores)
 
 
+def test_quality_learns_from_all_ids_where_passages_are_limited(spark):
+    texts = [words(i, 60) if i < 200 else words(i, 60).upper().replace(" ", "!! ") for i in range(400)]
+    docs, labels = frame(spark, texts), spark.range(400).selectExpr("id doc_id", "int(id < 200) quality")
+    scores = quality.score_quality(docs, quality.fit_quality(docs, labels, max_passages=40)).collect()
+    assert all((r.score >= 0.5) == (r.doc_id < 200) for r in scores)
+
+
 def test_scores_exist_for_odd_texts_and_without_labels(spark, odd):
     none = spark.createDataFrame([(None, None, None), (1, None, 7)], "doc_id long, toxic int, quality int")
     for scored in (toxicity.score_toxicity(odd, toxicity.fit_toxicity(odd, none)), quality.score_quality(odd, quality.fit_quality(odd, none))):
