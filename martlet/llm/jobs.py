@@ -8,14 +8,16 @@ files come from the folder named by the environment variable TOKENIZER_DIR.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm import bpe, decontamination, language, licenses, line_dedup, quality, simhash, token_counts, toxicity, vector_search
+from martlet.llm import bpe, decontamination, language, licenses, line_dedup, quality, simhash, source_divergence, token_counts, token_files, toxicity, vector_search, whitening
 from martlet.llm.text_bytes import fold
 
 WORD_BPE = "word_bpe_49k.json"
+BYTE_BPE = "byte_bpe_50k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
@@ -101,3 +103,27 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that stand in documents."""
     return decontamination.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of every vector, with the share each one explains."""
+    rows = whitening.quantize(table(spark, data_dir, "embeddings").select("vec_id", "embedding")).select("vec_id", "x")
+    model = whitening.fit_whitening(rows)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*(F.lit(float(v / model.trace)) for v in model.values)).cast("array<double>")
+    found = whitening.whiten(rows, model).select("vec_id", "n", F.col("deviation").cast("long").alias("deviation"), F.posexplode(F.arrays_zip("whitened", explained.alias("explained"))))
+    return found.select("vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "col.whitened", "col.explained", F.lit(model.identity_error).alias("identity_error"))
+
+
+def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the tokens of all documents to searchable files; describe each document from them."""
+    path = f"{spark.conf.get('spark.checkpoint.dir').rstrip('/')}/token-files-{uuid.uuid4().hex}"
+    token_files.write_token_files(table(spark, data_dir, "documents"), tokenizer_file(BYTE_BPE), path)
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32"))
+
+
+def divergent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance between the sources of each language, and the terms that set a source apart."""
+    return source_divergence.source_divergence(table(spark, data_dir, "documents"))
