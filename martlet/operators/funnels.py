@@ -7,7 +7,9 @@ funnel is cumulative: a step needs every earlier step, in any order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.columns import channel_group, month_start, ratio_or_null, source_medium
@@ -17,7 +19,7 @@ from martlet.operators.touches import FIRST_TS, FLAG_EVENTS, session_touches
 FUNNEL_STEPS = ["has_view_item", "has_add_to_cart", "has_begin_checkout", "has_purchase"]
 
 
-def session_periods(ev: DataFrame, period: str = "day", attribute: bool = True) -> DataFrame:
+def session_periods(ev: DataFrame, period: str = "day", attribute: bool = True, extra: Sequence[Column] = ()) -> DataFrame:
     """One row per (period start, session_id) of events (or session touches) that have
     a session key.
 
@@ -25,6 +27,7 @@ def session_periods(ev: DataFrame, period: str = "day", attribute: bool = True)
     (ties: smallest (source, medium) pair) and device_category from the earliest event
     with a device (ties: smallest value; NULL if none). Event order does not affect
     the flags. A session crossing a period boundary gives one row per period.
+    `extra` aggregates of touches are added as columns.
     """
     period_col = F.col("event_dt") if period == "day" else month_start("event_dt")
     name = "date" if period == "day" else "month"
@@ -39,7 +42,7 @@ def session_periods(ev: DataFrame, period: str = "day", attribute: bool = True)
     aggs += [F.max(flag).alias(flag) for flag in FLAG_EVENTS]
     # Events are reduced by plain minima first; the ordered pairs below see few rows a session.
     touches = (ev if FIRST_TS in ev.columns else session_touches(ev)).where(F.col("session_id").isNotNull())
-    grouped = touches.groupBy(period_col.alias(name), "session_id").agg(*aggs)
+    grouped = touches.groupBy(period_col.alias(name), "session_id").agg(*aggs, *extra)
     dims = []
     if attribute:
         dims = [
@@ -47,7 +50,7 @@ def session_periods(ev: DataFrame, period: str = "day", attribute: bool = True)
             F.col("_first_touch.source").alias("source"),
             F.col("_first_touch.medium").alias("medium"),
         ]
-    return grouped.select(name, "session_id", *dims, *FLAG_EVENTS.keys())
+    return grouped.select(name, "session_id", *dims, *FLAG_EVENTS.keys(), *grouped.columns[len(grouped.columns) - len(extra) :])
 
 
 def session_flags(ev: DataFrame) -> DataFrame:

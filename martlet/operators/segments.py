@@ -66,6 +66,13 @@ def label_user_type(sessions: DataFrame) -> DataFrame:
     return labelled.withColumn("user_type", F.coalesce("user_type", F.lit("Returning")))
 
 
+def segment_totals(per_user: DataFrame, keys: list[str]) -> DataFrame:
+    """Segment mart rows from labelled rows unique on (keys, user); see user_grain."""
+    block = kpi_totals(per_user, [*keys, "user_type"])
+    labels = [source_medium("source", "medium").alias("source_medium"), channel_group("source", "medium").alias("channel_group")]
+    return block.select(*keys, *labels, "user_type", *[c for c in block.columns if c not in [*keys, "user_type"]])
+
+
 def daily_segment_mart(ev: DataFrame) -> DataFrame:
     """KPI block per (date, device, source, medium, user type); an event counts in its own group.
 
@@ -78,17 +85,7 @@ def daily_segment_mart(ev: DataFrame) -> DataFrame:
     first = F.min("event_dt").over(Window.partitionBy("user_pseudo_id"))
     is_new = F.col("user_pseudo_id").isNotNull() & (F.col("event_dt") == first)
     labelled = per_user.withColumn("user_type", F.when(is_new, F.lit("New")).otherwise(F.lit("Returning")))
-    block = kpi_totals(labelled, keys + ["user_type"])
-    return block.select(
-        F.col("event_dt").alias("date"),
-        "device_category",
-        "source",
-        "medium",
-        source_medium("source", "medium").alias("source_medium"),
-        channel_group("source", "medium").alias("channel_group"),
-        "user_type",
-        *[c for c in block.columns if c not in keys + ["user_type"]],
-    )
+    return segment_totals(labelled.withColumnRenamed("event_dt", "date"), ["date", *keys[1:]])
 
 
 def _segment_sessions(ev: DataFrame) -> DataFrame:

@@ -71,9 +71,11 @@ def event_touches(ev: DataFrame) -> DataFrame:
 BEFORE_ALL = -(2**63)
 
 
-def session_touches(ev: DataFrame) -> DataFrame:
+def session_touches(ev: DataFrame, *extra: Column) -> DataFrame:
     """One row per (date, user, session, device, source, medium) of flat events.
 
+    `extra` aggregates of flat events are carried along.
+
     The earliest timestamp is taken with NULL first, as when events are ordered
     directly. Rows without a user or session stay, grouped by their NULL keys, so
     their revenue still reaches the KPI marts.
@@ -84,4 +86,5 @@ def session_touches(ev: DataFrame) -> DataFrame:
         F.max(TOUCH_PURCHASE).alias(TOUCH_PURCHASE),
         F.sum(TOUCH_REVENUE).alias(TOUCH_REVENUE),
         *[F.max(f).alias(f) for f in FLAG_EVENTS],
+        *extra,
     )

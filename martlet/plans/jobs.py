@@ -10,6 +10,7 @@ keyed by the data folder; streams keep their state under `spark.checkpoint.dir`.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,13 @@ from pyspark.sql import functions as F
 
 from martlet import __version__
 from martlet.functions.columns import event_param, has_event_param
-from martlet.operators import approx, diagnosis, funnels, items, kpis, orders, quality, scorecards, segments, trends
+from martlet.operators import alarms, approx, diagnosis, funnels, items, journeys, kpis, orders, quality, scorecards, segments, session_stats, trends
 from martlet.operators.flatten import flatten_events, parse_event_date
-from martlet.plans import marts
+from martlet.plans import marts, segment_update
 from martlet.schemas import DAILY_KPI_SCHEMA, ITEM_READ_SCHEMA, MONTHLY_KPI_SCHEMA
 from martlet.sources import csv_io
-from martlet.sources.events import merge_intraday, refresh_events, restated_dates, scan_events, scan_flat_source, source_state, table_path
-from martlet.sources.tables import current_records, new_version_id, read_table, write_table
+from martlet.sources.events import merge_intraday, refresh_events, restated_dates, scan_events, scan_flat_source, source_state, superseding_events, table_path
+from martlet.sources.tables import current_records, new_version_id, read_table, replaced_partitions, write_table
 from martlet.streaming import intraday
 
 # Reporting span of the export and the month the scorecards look at.
@@ -114,6 +115,15 @@ def provisional_daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("provisional", F.coalesce(F.col("provisional"), F.lit(False)))
 
 
+def _day(shard: str) -> dt.date:
+    return dt.datetime.strptime(shard, "%Y%m%d").date()
+
+
+def _shards(spark: SparkSession, root: str) -> list[str]:
+    """Shards of the dates that were replaced in a stored table."""
+    return [date.replace("-", "") for date in replaced_partitions(spark, root)]
+
+
 def _kept(spark: SparkSession, data_dir: str, name: str) -> str:
     """Folder of a stored table that later runs go on with while the export's files are the same."""
     return f"{workspace(spark, data_dir, name)}/{source_state(spark, events_path(data_dir))}"
@@ -123,23 +133,48 @@ def refresh_event_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard store after replacing the re-exported dates by their complete re-exports.
 
     The final shards are imported on the first run; after that, a run writes the
-    re-exported dates alone.
+    re-exported dates alone. Dates that left the re-export get their final shards back.
     """
     store = _kept(spark, data_dir, "event_shards")
+    final, restated = (scan_events(spark, events_path(data_dir, name)) for name in ("web_events", "web_events_restated"))
     if not current_records(spark, store):
-        marts.import_event_shards(scan_events(spark, events_path(data_dir)), store)
-    return marts.refresh_event_shards(scan_events(spark, events_path(data_dir, "web_events_restated")), store)
+        marts.import_event_shards(final, store)
+    incoming, dates = superseding_events(final, restated, replaced_partitions(spark, store))
+    return marts.refresh_event_shards(incoming, store, dates)
 
 
 def upsert_daily_kpi_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored daily KPI mart after upserting every re-exported date.
 
-    The mart is built on the first run; after that, a run writes the re-exported dates alone.
+    The mart is built on the first run; after that, it follows the re-export as
+    refresh_event_shards does.
     """
     root = _kept(spark, data_dir, "upserted_daily_kpi_mart")
     if not current_records(spark, root):
         write_table(daily_mart(spark, data_dir), root, "date")
-    return marts.upsert_daily_kpi_mart(scan_flat_source(spark, events_path(data_dir, "web_events_restated")), root)
+    final, restated = (scan_flat_source(spark, events_path(data_dir, name)) for name in ("web_events", "web_events_restated"))
+    incoming, dates = superseding_events(final, restated, _shards(spark, root))
+    return marts.upsert_daily_kpi_mart(incoming, root, [_day(date) for date in dates])
+
+
+def segment_mart_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment mart over final shards, brought up to date with re-exported and provisional dates.
+
+    The first run builds the mart from the final shards. Each run then takes in the dates that
+    came or changed since, without reading the events of others, and keeps every user's New or
+    Returning label right.
+    """
+    root = _kept(spark, data_dir, "segment_store")
+    final, restated, provisional = (
+        scan_flat_source(spark, events_path(data_dir, name)) for name in ("web_events", "web_events_restated", "web_events_intraday")
+    )
+    if not segment_update.has_segment_store(spark, root):
+        segment_update.build_segment_store(flatten_events(final), root)
+    state = "|".join(source_state(spark, events_path(data_dir, name)) for name in ("web_events_restated", "web_events_intraday"))
+    if segment_update.applied_build(spark, root) != state:
+        incoming, dates = superseding_events(final, restated, _shards(spark, f"{root}/user_days"), provisional)
+        segment_update.update_segment_store(flatten_events(incoming), [_day(date) for date in dates], root, state)
+    return segment_update.read_segment_mart(spark, root)
 
 
 def nightly_mart_run(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
@@ -318,6 +353,17 @@ def validate_marts_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def date_range_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct counts of every date range, from stored daily sketches.
+
+    Events are read only if the sketches are missing or older than the export.
+    """
+    root = _kept(spark, data_dir, "daily_sketches")
+    if not current_records(spark, root):
+        write_table(approx.daily_sketches(flat(spark, data_dir)), root)
+    return approx.date_range_distincts(read_table(spark, root))
+
+
 def approx_daily_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_daily_distincts(flat(spark, data_dir))
 
@@ -364,6 +410,29 @@ def monthly_issue_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnosis.monthly_issue_diagnosis(kpis.monthly_kpi_mart(ev), funnels.monthly_funnel_mart(ev), segments.daily_segment_mart(ev))
 
 
+def kpi_alarms(spark: SparkSession, data_dir: str, limit: float = 3.0) -> DataFrame:
+    return alarms.kpi_alarms(daily_mart(spark, data_dir), limit)
+
+
+def cvr_change_certainty(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
+    return session_stats.cvr_change_certainty(flat(spark, data_dir), month)
+
+
+# ---- sessions, event by event --------------------------------------------------------------
+
+
+def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.ordered_funnel(flat(spark, data_dir))
+
+
+def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.event_transitions(flat(spark, data_dir))
+
+
+def purchase_session_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.purchase_session_match(flat(spark, data_dir))
+
+
 # ---- orders and cohorts ------------------------------------------------------------------
 
 
@@ -378,6 +447,10 @@ def revenue_tracking_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.revenue_tracking_gaps(flat(spark, data_dir))
 
 
+def order_value_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return session_stats.order_value_spread(flat(spark, data_dir))
+
+
 def weekly_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.weekly_user_retention(flat(spark, data_dir))
 

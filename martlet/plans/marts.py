@@ -12,6 +12,7 @@ build id, and anything a stopped write left behind is never referenced.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor, wait
 from functools import reduce
 
@@ -240,15 +241,15 @@ def publish_marts(raw: DataFrame, target: str, month, comparison=None, stage_roo
     return reduce(DataFrame.unionByName, (summary(name, mart) for name, mart in built.items()))
 
 
-def upsert_daily_kpi_mart(restated_raw: DataFrame, mart_root: str) -> DataFrame:
+def upsert_daily_kpi_mart(restated_raw: DataFrame, mart_root: str, dates: Iterable = ()) -> DataFrame:
     """Replace the stored daily KPI rows of the re-exported dates; other dates stay.
 
     Running it again with the same re-export rewrites the same dates with the same
-    rows, so the mart does not change.
+    rows, so the mart does not change. `dates` that have no events any more go.
     """
     spark = restated_raw.sparkSession
     rows = daily_kpi_mart(flatten_events(restated_raw))
-    replace_partitions(rows, mart_root, "date")
+    replace_partitions(rows, mart_root, "date", values=dates)
     return read_table(spark, mart_root, DAILY_KPI_SCHEMA)
 
 
@@ -257,7 +258,10 @@ def import_event_shards(raw: DataFrame, store_root: str) -> dict:
     return write_table(raw.select(*EVENT_SCHEMA.fieldNames()), store_root, "event_date")
 
 
-def refresh_event_shards(restated: DataFrame, store_root: str) -> DataFrame:
-    """Replace whole shards of the store by their re-exports; other dates are not rewritten."""
-    replace_partitions(restated.select(*EVENT_SCHEMA.fieldNames()), store_root, "event_date")
+def refresh_event_shards(restated: DataFrame, store_root: str, dates: Iterable = ()) -> DataFrame:
+    """Replace whole shards of the store by their re-exports; other dates are not rewritten.
+
+    `dates` that have no events any more go.
+    """
+    replace_partitions(restated.select(*EVENT_SCHEMA.fieldNames()), store_root, "event_date", values=dates)
     return read_table(restated.sparkSession, store_root, EVENT_SCHEMA)

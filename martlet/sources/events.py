@@ -8,6 +8,7 @@ range filter; a flat Parquet file gets row-group skipping from the pushed filter
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +83,29 @@ def merge_intraday(daily: DataFrame, intraday: DataFrame) -> DataFrame:
     return final.unionByName(fresh.select(*daily.columns).withColumn("provisional", F.lit(True)))
 
 
+def superseding_events(
+    final: DataFrame, restated: DataFrame, replaced: Iterable[str], provisional: DataFrame | None = None
+) -> tuple[DataFrame, list[str]]:
+    """The events that a store built from `final` needs to be up to date, and their dates.
+
+    Those are all events of re-exported dates; of provisional dates that `final` lacks; and,
+    from `final`, of dates in `replaced` (dates the store took from earlier re-exports or
+    provisional rows) that neither of the two has any more. A date can be without events: it
+    must leave the store. Dates are yyyyMMdd text, and there is one for each calendar day at most.
+    """
+    dates = lambda rows: {row[0] for row in restated_dates(rows).collect()}
+    within = lambda rows, wanted: rows.where(F.col("event_date").isin(sorted(wanted)))
+    incoming, taken = restated, dates(restated)
+    if provisional is not None:
+        fresh = dates(provisional) - taken
+        fresh -= dates(within(final, fresh))
+        incoming, taken = incoming.unionByName(within(provisional, fresh)), taken | fresh
+    returned = set(replaced) - taken
+    if returned:
+        incoming = incoming.unionByName(within(final, returned))
+    return incoming, sorted(taken | returned)
+
+
 def source_state(spark: SparkSession, path: str) -> str:
     """What the files at `path` are now: their number, names, sizes and change times.
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as _dt
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,14 @@ def commits(spark: SparkSession, root: str) -> list:
         return []
 
 
+def _dealt(df: DataFrame, partition_by: str) -> DataFrame:
+    """`df` with the rows of a partition value brought together, so that it gets few files.
+
+    Adaptive execution splits values with very many rows over several tasks.
+    """
+    return df.hint("rebalance", partition_by)
+
+
 def write_table(
     df: DataFrame, root: str, partition_by: str | None = None, build: str | None = None
 ) -> dict:
@@ -68,7 +77,7 @@ def write_table(
     spark = df.sparkSession
     version = new_version_id()
     folder = f"{root}/v-{version}"
-    writer = df.write.mode("errorifexists")
+    writer = (_dealt(df, partition_by) if partition_by else df).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(folder)
@@ -93,9 +102,10 @@ def _text(value) -> str:
     return value.isoformat() if isinstance(value, (_dt.date, _dt.datetime)) else str(value)
 
 
-def replace_partitions(df: DataFrame, root: str, partition_by: str, build: str | None = None) -> dict:
+def replace_partitions(df: DataFrame, root: str, partition_by: str, build: str | None = None, values: Iterable = ()) -> dict:
     """Replace only the partitions of `partition_by` present in `df`; others stay as they are.
 
+    `values` names partitions that are replaced even if `df` has no row of them: they go.
     The partition values listed in the record are the distinct values of a date
     column, so they are bounded by the calendar.
     """
@@ -107,9 +117,9 @@ def replace_partitions(df: DataFrame, root: str, partition_by: str, build: str |
         raise ValueError(f"table at {root} is not partitioned by {partition_by}")
     version = new_version_id()
     folder = f"{root}/v-{version}"
-    df.write.mode("errorifexists").partitionBy(partition_by).parquet(folder)
+    _dealt(df, partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(folder)
     written = spark.read.schema(df.schema).parquet(folder)
-    values = [_text(r[0]) for r in written.select(partition_by).distinct().collect()]
+    values = {_text(v) for v in values} | {_text(r[0]) for r in written.select(partition_by).distinct().collect()}
     rows = written.count()
     return _commit(
         spark,
@@ -142,6 +152,11 @@ def current_records(spark: SparkSession, root: str) -> list:
     return records[fulls[-1] :]
 
 
+def replaced_partitions(spark: SparkSession, root: str) -> set[str]:
+    """Values of the partitions that were replaced since the table was last written as a whole."""
+    return {value for record in current_records(spark, root)[1:] for value in record["partitions"]}
+
+
 def read_table(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
     """The current content of a versioned table.
 

@@ -3,10 +3,14 @@
 import os
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from martlet.operators import kpis, segments
+from martlet.operators.flatten import flatten_events
 from martlet.plans import jobs, marts
-from martlet.sources.events import scan_flat_source, source_state
+from martlet.sources.events import merge_intraday, refresh_events, scan_events, scan_flat_source, source_state
 from martlet.sources.tables import commits, current_records
 from tests.compare import assert_same_rows
 
@@ -61,6 +65,29 @@ def test_second_refresh_and_upsert_write_re_exported_dates_alone(spark, data_dir
         assert [[d.replace("-", "") for d in r["partitions"]] for r in new] == [days]
 
 
+def test_dates_that_left_the_re_export_return_to_the_final_shards(spark, data_dir, scratch_dir):
+    """The re-export is replaced by one with its first date and an extra event of a new date."""
+    replace(data_dir, "sf0.001", scratch_dir, "web_events.parquet")
+    replace(data_dir, "sf0.001", scratch_dir, "web_events_restated.parquet")
+    replace(data_dir, "sf0.001", scratch_dir, "web_events_intraday.parquet")
+    jobs_and_keys = [(jobs.upsert_daily_kpi_mart, ["date"]), (jobs.segment_mart_update, ["date", "device_category", "source", "medium", "user_type"])]
+    for job in (jobs.refresh_event_shards, *[job for job, _ in jobs_and_keys]):
+        job(spark, scratch_dir)
+    path = f"{scratch_dir}/web_events_restated.parquet"
+    full = spark.read.parquet(path)
+    for kept in (full.where("event_date = '20201127'").unionByName(full.where("event_date = '20201214'").limit(1).withColumn("event_date", F.lit("20210301"))), full.where("event_date = '20201214'")):
+        table = kept.toArrow()
+        os.remove(path)
+        pq.write_table(table, path)
+        final, restated = (scan_events(spark, f"{scratch_dir}/{name}.parquet") for name in ("web_events", "web_events_restated"))
+        expected = refresh_events(final, restated)
+        got = jobs.refresh_event_shards(spark, scratch_dir)
+        assert sorted(map(str, rows(got))) == sorted(map(str, rows(expected)))
+        assert_same_rows(rows(jobs.upsert_daily_kpi_mart(spark, scratch_dir)), rows(kpis.daily_kpi_mart(flatten_events(expected))), ["date"])
+        merged = merge_intraday(expected, scan_events(spark, f"{scratch_dir}/web_events_intraday.parquet"))
+        assert_same_rows(rows(jobs.segment_mart_update(spark, scratch_dir)), rows(segments.daily_segment_mart(flatten_events(merged))), jobs_and_keys[1][1])
+
+
 def test_marts_are_published_together_or_not_at_all(spark, data_dir, scratch_dir, monkeypatch):
     folder = os.path.join(data_dir, "sf0.001")
     events = scan_flat_source(spark, jobs.events_path(folder))

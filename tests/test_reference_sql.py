@@ -5,11 +5,21 @@ import os
 import duckdb
 import pytest
 
-from martlet.operators import diagnosis, funnels, items, kpis, orders, quality, segments, trends
+from martlet.operators import alarms, diagnosis, funnels, items, journeys, kpis, orders, quality, segments, session_stats, trends
 from martlet.plans import jobs
 from tests.compare import assert_same_rows
 
 CASES = [
+    ("kpi_alarms", jobs.kpi_alarms, alarms.KPI_ALARMS_SQL, ["metric", "span", "date"]),
+    ("cvr_change_certainty", jobs.cvr_change_certainty, session_stats.CVR_CHANGE_CERTAINTY_SQL, ["dimension", "value"]),
+    ("ordered_funnel", jobs.ordered_funnel, journeys.ORDERED_FUNNEL_SQL, ["month", "step_order"]),
+    ("event_transitions", jobs.event_transitions, journeys.EVENT_TRANSITIONS_SQL, ["month", "event_name", "next_event"]),
+    (
+        "purchase_session_match",
+        jobs.purchase_session_match,
+        journeys.PURCHASE_SESSION_MATCH_SQL,
+        ["event_timestamp", "user_pseudo_id", "transaction_id", "purchase_revenue"],
+    ),
     (
         "monthly_selection_kpis",
         jobs.monthly_selection_kpis,
