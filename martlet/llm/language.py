@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.text_bytes import chunks
+from martlet.llm.text_bytes import chunks, unused
 
 SEPARATOR = 32
 UNKNOWN = "und"
@@ -152,8 +152,9 @@ def identify_language(documents: DataFrame, trees: LanguageTrees) -> DataFrame:
             names, scores = _classify(batch, shared.value)
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
-    found = documents.withColumn("_language", classify("text"))
+    language = unused(documents, "language")
+    found = documents.withColumn(language, classify("text"))
     lettered = F.col("text").rlike(r"\p{L}")
     return found.withColumns({
-        "lang_pred": F.when(lettered, F.col("_language.lang_pred")).otherwise(UNKNOWN),
-        "score": F.when(lettered, F.col("_language.score")).otherwise(0.0)}).drop("_language")
+        "lang_pred": F.when(lettered, F.col(language)["lang_pred"]).otherwise(UNKNOWN),
+        "score": F.when(lettered, F.col(language)["score"]).otherwise(0.0)}).drop(language)

@@ -10,6 +10,7 @@ doc_id stays (there the first one), and the others go.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -18,6 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlet.llm.text_bytes import unused
+
 MIN_WORDS = 8
 UNITS = "array<struct<start: int, end: int, words: int, digest: binary, again: boolean>>"
 Piece = tuple[int, int, float]  # start, end, words
@@ -128,9 +131,19 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
         for batch in batches:
             yield pa.array((_units(t.as_py(), min_words) for t in batch), kind)
 
-    rows = documents.where("doc_id is not null and text is not null").select("doc_id", F.inline(units("text"))).checkpoint()
-    owners = rows.groupBy("digest").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("_last"), F.max("again").alias("_again"))
-    owners = owners.where("kept_doc_id <> _last or _again").drop("_last", "_again")
+    spark = documents.sparkSession
+
+    def stored(rows: DataFrame) -> DataFrame:
+        """Written to the shared folder as compressed columns, at a fraction of a checkpoint's size."""
+        path = f"{spark.conf.get('spark.checkpoint.dir').rstrip('/')}/passages-{uuid.uuid4().hex}"
+        rows.write.option("compression", "zstd").parquet(path)
+        return spark.read.parquet(path)
+
+    rows = stored(documents.where("doc_id is not null and text is not null").select("doc_id", F.inline(units("text"))))
+    owners = rows.groupBy("digest").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last"), F.max("again").alias("own"))
+    # Only repeated digests are left here. As a table of their own they are joined by a broadcast
+    # where they are few; otherwise the places of a very frequent one are split over tasks.
+    owners = stored(owners.where("kept_doc_id <> last or own").select("digest", "kept_doc_id"))
     found = rows.join(owners, "digest").where("again or doc_id <> kept_doc_id")
     return found.select("doc_id", "start", "end", "words", "kept_doc_id").distinct()
 
@@ -147,9 +160,10 @@ def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array((_cut(t.as_py(), s.as_py()) for t, s in zip(texts, spans)), pa.string())
 
-    per_document = spans.groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
-    both = documents.join(per_document, F.col("doc_id") == F.col("_id"), "left")
-    return both.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut("text", "_spans"))).select(documents.columns)
+    gone = unused(documents, "gone")
+    per_document = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(gone))
+    both = documents.join(per_document, "doc_id", "left")
+    return both.withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(cut("text", gone))).select(documents.columns)
 
 
 def _cut(text: str | None, spans: list[dict] | None) -> str | None:

@@ -98,3 +98,11 @@ def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
 def fold(key, folds: int):
     """CRC-32 of the key as text, modulo `folds`: a stable split into training parts."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
+def unused(documents: DataFrame, name: str) -> str:
+    """A column name like `name` that `documents` doesn't have."""
+    taken = {column.lower() for column in documents.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

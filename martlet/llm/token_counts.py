@@ -15,28 +15,41 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: How the vocabulary splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space too long for that pattern; it is one piece, but for the last character before a word.
+LONG_SPACE, ONE_PIECE = regex.compile(r"\s{1000,}"), r"(?s).+"
 LINES = r"[^\n]*\n|[^\n]+$"
 SECTION = "struct<section: int, start: int, end: int, n_tokens: int, n_crossing: int>"
 
 
-@lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
+@lru_cache(maxsize=4)
+def _encoding(ranks: bytes, pattern: str = PATTERN) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The encoding of a rank file and the byte length of each token."""
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     lengths = np.zeros(max(merges.values()) + 1, np.int64)
     for token, rank in merges.items():
         lengths[rank] = len(token)
-    return tiktoken.Encoding("sections", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={}), lengths
+    return tiktoken.Encoding("sections", pat_str=pattern, mergeable_ranks=merges, special_tokens={}), lengths
 
 
-def _sections(text: str, spans: list[tuple[int, int]], encoding: tiktoken.Encoding, lengths: np.ndarray) -> list[dict]:
-    ends = np.cumsum(lengths[encoding.encode_to_numpy(text)])
+def _tokens(text: str, encoding: tiktoken.Encoding, pieces: tiktoken.Encoding) -> np.ndarray:
+    """Tokens of a whole text; `pieces` encodes very long white space without splitting it."""
+    found, at = [], 0
+    for space in LONG_SPACE.finditer(text) if len(text) >= 1000 else ():
+        end = space.end() - (space.end() < len(text))
+        found += [encoding.encode_to_numpy(text[at : space.start()]), pieces.encode_to_numpy(text[space.start() : end])]
+        at = end
+    return np.concatenate([*found, encoding.encode_to_numpy(text[at:])]) if found else encoding.encode_to_numpy(text)
+
+
+def _sections(text: str, spans: list[tuple[int, int]], encoding: tiktoken.Encoding, pieces: tiktoken.Encoding, lengths: np.ndarray) -> list[dict]:
+    ends = np.cumsum(lengths[_tokens(text, encoding, pieces)])
     begins = np.concatenate([[0], ends[:-1]]).astype(np.int64)
     if text.isascii():
         at = np.asarray(spans)
@@ -62,13 +75,13 @@ def section_tokens(documents: DataFrame, ranks_file: str, sections: str = LINES)
 
     @F.arrow_udf(f"array<{SECTION}>")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoding, lengths = _encoding(ranks.value)
+        (encoding, lengths), (pieces, _) = _encoding(ranks.value), _encoding(ranks.value, ONE_PIECE)
         cut = re.compile(sections)
         kind = pa.list_(pa.struct([(n, pa.int32()) for n in ("section", "start", "end", "n_tokens", "n_crossing")]))
 
         def of(text: str | None) -> list[dict]:
             spans = [m.span() for m in cut.finditer(text or "") if m.end() > m.start()]
-            return _sections(text, spans, encoding, lengths) if spans else []
+            return _sections(text, spans, encoding, pieces, lengths) if spans else []
 
         for batch in batches:
             yield pa.array((of(t.as_py()) for t in batch), kind)

@@ -86,10 +86,14 @@ def top_k(vectors: DataFrame, is_query, k: int = 20, shard_rows: int = SHARD_ROW
     stay below 2^53. Queries are the rows where `is_query` holds; each is searched in all
     rows but its own. Ties go to the smaller vec_id; rows that share an id are one
     vector. A query with fewer than k other rows gets them all. Queries go to the shards
-    in blocks, so a task holds one shard and QUERY_BLOCK queries at most, about.
+    in blocks, so a task holds one shard and QUERY_BLOCK queries at most, about. Vectors of
+    another length than most have no product with them and take no part (of equally frequent
+    lengths the longest counts).
     """
     vectors = vectors.dropDuplicates(["vec_id"])
-    shards = max(1, -(-vectors.count() // shard_rows))
+    length, rows = vectors.groupBy(F.size("vector")).count().orderBy(F.desc("count"), F.desc("size(vector)")).first() or (0, 0)
+    vectors = vectors.where(F.size("vector") == length)
+    shards = max(1, -(-rows // shard_rows))
     queries = vectors.where(is_query)
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     dealt = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
