@@ -6,13 +6,13 @@ stay in every count and in revenue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.columns import month_start, ratio_or_null
 from martlet.operators.flatten import with_flat
 from martlet.operators.kpis import over_daily_mart
-from martlet.operators.touches import is_purchase, purchase_revenue_term
+from martlet.operators.touches import TOUCH_PURCHASE, TOUCH_REVENUE, event_touches, is_purchase, is_touches, purchase_revenue_term
 
 
 def profile_coverage(ev: DataFrame) -> DataFrame:
@@ -228,13 +228,22 @@ def validate_raw_vs_mart(ev: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
+def purchase_event_count() -> Column:
+    """Number of purchase events, for session touches that profile_monthly_kpis_raw gets."""
+    return F.count_if(is_purchase()).alias("purchase_events")
+
+
 def profile_monthly_kpis_raw(ev: DataFrame) -> DataFrame:
-    """Exact monthly distinct counts, purchase events and revenue, named as raw_* columns."""
+    """Exact monthly distinct counts, purchase events and revenue, named as raw_* columns.
+
+    `ev` holds flat events, or session touches with purchase_event_count.
+    """
     keys = ["month"]
-    reduced = ev.withColumn("month", month_start("event_dt")).groupBy(*keys, "user_pseudo_id", "session_id").agg(
-        F.max(is_purchase()).alias("purchase"),
-        F.count_if(is_purchase()).alias("purchase_events"),
-        F.sum(purchase_revenue_term()).alias("revenue"),
+    events = F.sum("purchase_events").alias("purchase_events") if is_touches(ev) else purchase_event_count()
+    reduced = event_touches(ev).withColumn("month", month_start("event_dt")).groupBy(*keys, "user_pseudo_id", "session_id").agg(
+        F.max(TOUCH_PURCHASE).alias("purchase"),
+        events,
+        F.sum(TOUCH_REVENUE).alias("revenue"),
     )
     per_user = reduced.groupBy(*keys, "user_pseudo_id").agg(
         F.count("session_id").alias("sessions"),

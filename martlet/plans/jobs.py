@@ -27,19 +27,29 @@ from martlet.sources.events import merge_intraday, refresh_events, restated_date
 from martlet.sources.tables import current_records, new_version_id, read_table, replaced_partitions, write_table
 from martlet.streaming import intraday
 
-# Reporting span of the export and the month the scorecards look at.
+# Reporting span of the export, unless the session sets spark.martlet.start and
+# spark.martlet.end (yyyyMMdd, both included), and the month the scorecards look at.
 START = "20201101"
 END = "20210131"
 MONTH = "2021-01-01"
 
 
+def span(spark: SparkSession) -> tuple[str, str]:
+    """First and last date of the shards that the reporting jobs read."""
+    return spark.conf.get("spark.martlet.start", START), spark.conf.get("spark.martlet.end", END)
+
+
 def events_path(data_dir: str, name: str = "web_events") -> str:
     return table_path(data_dir, name)
 
 
-def flat(spark: SparkSession, data_dir: str, start: str = START, end: str = END) -> DataFrame:
-    """Flat events of the final daily shards in [start, end], read with the narrow schema."""
-    return flatten_events(scan_flat_source(spark, events_path(data_dir), start, end))
+def flat(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Flat events of the final daily shards in [start, end], read with the narrow schema.
+
+    Both ends default to the reporting span.
+    """
+    first, last = span(spark)
+    return flatten_events(scan_flat_source(spark, events_path(data_dir), start or first, end or last))
 
 
 def touches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +80,7 @@ def workspace(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def scan_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_events(spark, events_path(data_dir), START, END)
+    return scan_events(spark, events_path(data_dir), *span(spark))
 
 
 def flatten_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +89,7 @@ def flatten_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_param_lookup(spark: SparkSession, data_dir: str, key: str = "ga_session_id") -> DataFrame:
     """One parameter looked up by key in every event; the first entry with the key wins."""
-    raw = scan_events(spark, events_path(data_dir), START, END)
+    raw = scan_events(spark, events_path(data_dir), *span(spark))
     return raw.select(
         "event_date",
         "event_timestamp",
@@ -125,8 +135,10 @@ def _shards(spark: SparkSession, root: str) -> list[str]:
 
 
 def _kept(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Folder of a stored table that later runs go on with while the export's files are the same."""
-    return f"{workspace(spark, data_dir, name)}/{source_state(spark, events_path(data_dir))}"
+    """Folder of a stored table that later runs go on with while the export's files and the
+    reporting span are the same."""
+    other = "" if span(spark) == (START, END) else "-" + "-".join(span(spark))
+    return f"{workspace(spark, data_dir, name)}/{source_state(spark, events_path(data_dir))}{other}"
 
 
 def refresh_event_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,20 +200,20 @@ def nightly_mart_run(spark: SparkSession, data_dir: str, month: str = MONTH) ->
 
 def build_marts(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
     target = workspace(spark, data_dir, "marts")
-    raw = scan_flat_source(spark, events_path(data_dir), START, END)
-    return marts.build_marts(raw, target, month, source_key=f"{data_dir}|{source_state(spark, events_path(data_dir))}|{START}|{END}")
+    raw = scan_flat_source(spark, events_path(data_dir), *span(spark))
+    return marts.build_marts(raw, target, month, source_key=f"{data_dir}|{source_state(spark, events_path(data_dir))}|{'|'.join(span(spark))}")
 
 
 def resume_mart_build(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
     target = workspace(spark, data_dir, "marts")
-    raw = scan_flat_source(spark, events_path(data_dir), START, END)
-    return marts.resume_mart_build(raw, target, month, source_key=f"{data_dir}|{source_state(spark, events_path(data_dir))}|{START}|{END}")
+    raw = scan_flat_source(spark, events_path(data_dir), *span(spark))
+    return marts.resume_mart_build(raw, target, month, source_key=f"{data_dir}|{source_state(spark, events_path(data_dir))}|{'|'.join(span(spark))}")
 
 
 def rebuild_marts_after_refresh(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
-    refreshed = refresh_event_shards(spark, data_dir).where(F.col("event_date").between(START, END))
+    refreshed = refresh_event_shards(spark, data_dir).where(F.col("event_date").between(*span(spark)))
     target = workspace(spark, data_dir, "refreshed_marts")
-    return marts.build_marts(refreshed, target, month, source_key=f"{data_dir}|refreshed|{START}|{END}")
+    return marts.build_marts(refreshed, target, month, source_key=f"{data_dir}|refreshed|{'|'.join(span(spark))}")
 
 
 def export_mart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +289,7 @@ def channel_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_category_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return items.item_category_kpis(scan_events(spark, events_path(data_dir), START, END, ITEM_READ_SCHEMA))
+    return items.item_category_kpis(scan_events(spark, events_path(data_dir), *span(spark), ITEM_READ_SCHEMA))
 
 
 def item_category_change(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
@@ -336,7 +348,8 @@ def validate_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_raw_vs_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = flat(spark, data_dir)
+    """Both sides are counted from session touches, staged once so that events are read once."""
+    ev = marts.stage_session_touches(flat(spark, data_dir), extra=[quality.purchase_event_count()])
     return quality.validate_raw_vs_mart(ev, kpis.daily_kpi_mart(ev))
 
 
@@ -379,8 +392,16 @@ def approx_segment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- scorecards and decomposition ------------------------------------------------------
 
 
-def trailing_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scorecards.trailing_period_comparison(flat(spark, data_dir))
+def trailing_period_comparison(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """The latest date is looked up first, so only the shards of both spans are read."""
+    dates = scan_events(spark, events_path(data_dir), *span(spark)).agg(F.max("event_date"))
+    latest = dates.first()[0]
+    if latest is None:
+        return scorecards.trailing_period_comparison(flat(spark, data_dir), days=days)
+    end = _day(latest)
+    start = end - dt.timedelta(days=2 * days - 1)
+    first = max(start.strftime("%Y%m%d"), span(spark)[0])
+    return scorecards.trailing_period_comparison(flat(spark, data_dir, first, latest), end, days)
 
 
 def revenue_attribution(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
@@ -507,8 +528,8 @@ def segment_period_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- trends over the daily KPI mart ---------------------------------------------------
 
 
-def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.period_totals(daily_mart(spark, data_dir))
+def period_totals(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    return trends.period_totals(daily_mart(spark, data_dir), month)
 
 
 def weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -519,12 +540,12 @@ def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly_rollup(daily_mart(spark, data_dir))
 
 
-def weekday_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.weekday_seasonality(daily_mart(spark, data_dir))
+def weekday_seasonality(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    return trends.weekday_seasonality(daily_mart(spark, data_dir), month)
 
 
-def kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.kpi_trend(daily_mart(spark, data_dir))
+def kpi_trend(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    return trends.kpi_trend(daily_mart(spark, data_dir), month)
 
 
 def period_deltas(spark: SparkSession, data_dir: str) -> DataFrame:

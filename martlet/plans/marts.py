@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,19 +70,20 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def stage_session_touches(ev: DataFrame, stage_root: str | None = None) -> DataFrame:
+def stage_session_touches(ev: DataFrame, stage_root: str | None = None, extra: Iterable[Column] = ()) -> DataFrame:
     """Group flat events into session touches, write them as Parquet in a fresh shared
     folder and read them back.
 
     Every event mart is combined from touches (see `martlet.operators.touches`), and
     touches are far fewer than events, so the marts read a small staged table rather
     than the nested export. The written table cuts the lineage: a lost executor
-    re-reads the stage instead of re-scanning the export.
+    re-reads the stage instead of re-scanning the export. `extra` aggregates of flat events
+    are staged along.
     """
     spark = ev.sparkSession
     root = stage_root or f"{shared_folder(spark)}/martlet-stage"
     folder = f"{root}/{new_version_id()}"
-    staged = session_touches(ev)
+    staged = session_touches(ev, *extra)
     staged.write.mode("errorifexists").parquet(folder)
     return spark.read.schema(staged.schema).parquet(folder)
 

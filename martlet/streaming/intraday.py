@@ -26,8 +26,7 @@ from martlet.operators.flatten import flatten_events
 from martlet.operators.kpis import kpi_block, session_grain
 from martlet.operators.touches import FLAG_EVENTS, event_touches, is_purchase
 from martlet.schemas import DAILY_KPI_SCHEMA, EVENT_SCHEMA
-from martlet.sources.events import source_state
-from martlet.sources.tables import current_records, read_table, replace_partitions
+from martlet.sources.tables import current_records, new_version_id, read_table, replace_partitions
 
 #: Most new files that one micro-batch takes; more files make fewer, larger batches.
 FILES_PER_BATCH = 64
@@ -41,18 +40,39 @@ def _is_file(path: str) -> bool:
     return os.path.isfile(_local(path))
 
 
+FILES_SEEN = "generation string, path string, length bigint, modificationTime timestamp"
+
+
 def stream_root(spark: SparkSession, name: str, source: str) -> str:
     """A stream's own folder under the shared checkpoint folder, keyed by its source.
 
-    A folder gains files, which continue the stream. A single file can only be replaced,
-    and then the stream starts anew, so its state counts towards the key.
+    New files continue the stream. Once a file that it has taken in was replaced or removed,
+    its totals can't be mended, so the stream starts anew in another folder. The files seen are
+    kept as a table beside these folders.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         raise RuntimeError("spark.checkpoint.dir must name a folder on shared storage")
-    state = source_state(spark, source) if _is_file(source) else ""
-    key = hashlib.sha1(f"{__version__}|{source}|{state}".encode()).hexdigest()[:16]
-    return f"{folder.rstrip('/')}/martlet-streams/{name}/{key}"
+    base = f"{folder.rstrip('/')}/martlet-streams/{name}/{hashlib.sha1(f'{__version__}|{source}'.encode()).hexdigest()[:16]}"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source).select("path", "length", "modificationTime")
+    seen = _stored(spark, f"{base}/files", FILES_SEEN)
+    generation = seen.agg(F.max("generation")).first()[0]
+    seen = seen.where(F.col("generation") == generation).drop("generation")
+    if generation is None or not seen.join(files, files.columns, "left_anti").isEmpty():
+        generation, seen = new_version_id(), seen.limit(0)
+    fresh = files.join(seen, files.columns, "left_anti").select(F.lit(generation).alias("generation"), "*")
+    fresh.write.mode("append").parquet(f"{base}/files")
+    return f"{base}/{generation}"
+
+
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows appended to the folder `path` so far; none if it doesn't exist yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_event_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -175,18 +195,9 @@ def streaming_duplicate_transactions(
 
     _run(totals, root, handle)
     latest = F.max_by(F.struct("purchase_event_count", "revenue_sum"), "batch_id").alias("latest")
-    return _alerts(spark, root).groupBy("transaction_id").agg(latest).select("transaction_id", "latest.*")
-
-
-def _alerts(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.schema(ALERT_SCHEMA).parquet(f"{root}/alerts")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], ALERT_SCHEMA)
+    return _stored(spark, f"{root}/alerts", ALERT_SCHEMA).groupBy("transaction_id").agg(latest).select("transaction_id", "latest.*")
 
 
 def duplicate_transaction_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Ids that repeat, with the batch that made them repeat."""
-    return _alerts(spark, root).groupBy("transaction_id").agg(F.min("batch_id").alias("batch_id"))
+    return _stored(spark, f"{root}/alerts", ALERT_SCHEMA).groupBy("transaction_id").agg(F.min("batch_id").alias("batch_id"))

@@ -96,3 +96,20 @@ def test_duplicate_transactions_stream_equals_batch(spark, stream_input, scratch
     assert_same_rows(rows(got), rows(batch), ["transaction_id"])
     alerted = {r["transaction_id"] for r in intraday.duplicate_transaction_alerts(spark, root).collect()}
     assert alerted == {r["transaction_id"] for r in batch.collect()}
+
+
+@pytest.mark.parametrize("job,keys", [(intraday.streaming_daily_kpi, ["date"]), (intraday.streaming_session_funnel, ["date", "session_id"]), (intraday.streaming_duplicate_transactions, ["transaction_id"])])
+def test_stream_starts_anew_when_its_folder_is_overwritten_and_goes_on_when_it_grows(spark, data_dir, scratch_dir, job, keys):
+    source = {size: os.path.join(data_dir, size, "web_events_intraday.parquet") for size in ("sf0.001", "sf0.01")}
+    folder = f"{scratch_dir}/incoming"
+    split_into_files(source["sf0.01"], folder, PARTS)
+    job(spark, folder)
+    split_into_files(source["sf0.001"], folder, PARTS)  # the same names with other rows
+    split_into_files(source["sf0.001"], f"{scratch_dir}/fresh", PARTS)
+    got = rows(job(spark, folder))
+    assert_same_rows(got, rows(job(spark, f"{scratch_dir}/fresh")), keys)
+    before = intraday.stream_root(spark, "made-up", folder)
+    split_into_files(source["sf0.01"], folder, 1, first=PARTS)
+    assert intraday.stream_root(spark, "made-up", folder) == before
+    os.remove(f"{folder}/part-000.parquet")
+    assert intraday.stream_root(spark, "made-up", folder) != before
