@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from martlet.functions.columns import month_start, ratio_or_null
 from martlet.operators.flatten import with_flat
 from martlet.operators.funnels import FUNNEL_STEP_COLUMNS, FUNNEL_STEPS, cumulative_counts
+from martlet.operators.segments import SPREAD
 from martlet.operators.touches import is_purchase
 
 HOUR = 3_600_000_000  # in the microseconds of event_timestamp
@@ -108,9 +109,12 @@ def purchase_session_match(ev: DataFrame) -> DataFrame:
     """
     user_hour = ["user_pseudo_id", "hour"]
     lost = ev.where(is_purchase() & F.col("session_id").isNull()).select("event_timestamp", "user_pseudo_id", "transaction_id", "purchase_revenue").checkpoint()
-    users = lost.where("user_pseudo_id is not null").select("user_pseudo_id").distinct()
+    # The events of one user are spread over tasks by a part of their time's hash.
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")
+    users = lost.where("user_pseudo_id is not null").select("user_pseudo_id").distinct().select("user_pseudo_id", parts)
     session = F.struct("event_timestamp", "ga_session_id", "session_id")
-    seen = ev.where(F.col("session_id").isNotNull()).join(users, "user_pseudo_id", "left_semi")
+    part = F.pmod(F.xxhash64("event_timestamp"), F.lit(SPREAD)).cast("int")
+    seen = ev.where(F.col("session_id").isNotNull()).withColumn("part", part).join(users, ["user_pseudo_id", "part"], "left_semi")
     # One row for each user and time is enough.
     seen = seen.groupBy("user_pseudo_id", "event_timestamp").agg(F.max(session).alias("seen"))
 
