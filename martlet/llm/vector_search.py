@@ -9,8 +9,6 @@ first comes from one shard for each query and then goes along to all others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
