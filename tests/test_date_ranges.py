@@ -5,8 +5,6 @@ import math
 import os
 import random
 
-import pytest
-
 from martlet.operators import alarms, approx, kpis
 from martlet.plans import jobs
 from tests.plans_text import plan_text

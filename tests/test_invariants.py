@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from martlet.operators import funnels, kpis, segments
+from martlet.operators import funnels, kpis, quality, segments, touches
 from martlet.plans import jobs
 from tests.compare import assert_same_rows
 from tests.plans_text import plan_text
@@ -21,7 +21,7 @@ READ_ONLY = [
     "profile_coverage", "profile_event_mix", "profile_monthly_kpis", "profile_daily_completeness",
     "dq_missing_identifiers", "dq_purchase_transactions", "dq_duplicate_transactions",
     "dq_revenue_reconciliation", "dq_session_grain", "dq_cross_day_sessions", "validate_mart_summary",
-    "validate_monthly_rollup", "validate_raw_vs_mart", "approx_daily_distincts", "approx_monthly_distincts",
+    "validate_monthly_rollup", "approx_daily_distincts", "approx_monthly_distincts",
     "approx_segment_sessions", "trailing_period_comparison", "revenue_attribution", "kpi_context",
     "kpi_decomposition", "segment_kpis", "segment_daily_series",
     "segment_risk", "segment_cvr_change", "dimension_values", "segment_drill_down", "segment_moving_average",
@@ -51,6 +51,12 @@ def test_plan_has_no_python_and_prunes_the_scan(spark, data_dir, name):
     check_plan(plan_text(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))), name)
 
 
+def test_plan_of_the_touches_staged_for_reconciliation(spark, data_dir):
+    """validate_raw_vs_mart reads its stage, so the plan that fills the stage is checked here."""
+    ev = jobs.flat(spark, os.path.join(data_dir, "sf0.001"))
+    check_plan(plan_text(touches.session_touches(ev, quality.purchase_event_count())), "validate_raw_vs_mart")
+
+
 @pytest.mark.parametrize("mart", [funnels.daily_funnel_mart, funnels.monthly_funnel_mart])
 def test_plan_of_a_written_funnel(spark, data_dir, mart):
     """The jobs return what they stored, so the plan that fills the table is checked here."""
