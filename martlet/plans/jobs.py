@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from martlet import __version__
 from martlet.functions.columns import event_param, has_event_param
-from martlet.operators import alarms, approx, diagnosis, funnels, items, journeys, kpis, orders, quality, scorecards, segments, session_stats, trends
+from martlet.operators import alarms, approx, corrections, diagnosis, funnels, items, journeys, kpis, orders, quality, scorecards, segments, session_stats, trends
 from martlet.operators.flatten import flatten_events, parse_event_date
 from martlet.plans import marts, segment_update
 from martlet.schemas import DAILY_KPI_SCHEMA, ITEM_READ_SCHEMA, MONTHLY_KPI_SCHEMA
@@ -464,6 +464,11 @@ def order_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_ledger(ev)
 
 
+def corrected_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    final, restated = (scan_events(spark, events_path(data_dir, name), *span(spark)) for name in ("web_events", "web_events_restated"))
+    return corrections.corrected_monthly_kpis(final, restated)
+
+
 def revenue_tracking_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.revenue_tracking_gaps(flat(spark, data_dir))
 

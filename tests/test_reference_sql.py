@@ -5,11 +5,12 @@ import os
 import duckdb
 import pytest
 
-from martlet.operators import alarms, diagnosis, funnels, items, journeys, kpis, orders, quality, segments, session_stats, trends
+from martlet.operators import alarms, corrections, diagnosis, funnels, items, journeys, kpis, orders, quality, segments, session_stats, trends
 from martlet.plans import jobs
 from tests.compare import assert_same_rows
 
 CASES = [
+    ("corrected_monthly_kpis", jobs.corrected_monthly_kpis, corrections.CORRECTED_MONTHLY_KPIS_SQL, ["month", "correction_order"]),
     ("kpi_alarms", jobs.kpi_alarms, alarms.KPI_ALARMS_SQL, ["metric", "span", "date"]),
     ("cvr_change_certainty", jobs.cvr_change_certainty, session_stats.CVR_CHANGE_CERTAINTY_SQL, ["dimension", "value"]),
     ("ordered_funnel", jobs.ordered_funnel, journeys.ORDERED_FUNNEL_SQL, ["month", "step_order"]),
