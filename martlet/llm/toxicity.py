@@ -21,8 +21,8 @@ from martlet.llm.text_bytes import chunks, hash_sample, mix, word_hashes
 
 BIAS = 0  # the coordinate that every text has
 MAX_DOCUMENTS = 18_000
-SHARDS = 6
-AGREEMENT = 2 / 3
+GROUP_DOCUMENTS = 3_000
+AGREEMENT = 0.6
 FILTER_BITS = 20
 
 
@@ -77,16 +77,19 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     """Learn from the texts of `documents` whose doc_id has a 0/1 `label` in `labels`.
 
     The fit reads at most `max_documents` labelled documents, chosen by the hash of
-    their id, in SHARDS groups that learn side by side. Their states are added up: a word
-    that is rare in each group gets a weight if the evidence of all groups together is
-    strong, namely AGREEMENT of the penalty in the average group. A group reports only
-    coordinates with at least that much evidence. The bias is the mean over the groups.
+    their id, in groups of about GROUP_DOCUMENTS that learn side by side. Their states are
+    added up: a word that is rare in each group gets a weight if the evidence of all groups
+    together is strong. The first group asks for the whole penalty and each further one for
+    AGREEMENT of it; a group reports only coordinates with that part of it at least. Few
+    labels thus stay in one group, where rare words, such as the insults of a rare language,
+    are seen often enough. The bias is the mean over the groups.
     Labels other than 0 and 1 are left out; an id labelled twice counts as 1 if any of
     its labels is. Without any labelled text every score is 0.5.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(label).alias("_label"))
     sample = F.broadcast(hash_sample(known, "doc_id", max_documents))  # ids and labels of a bounded sample
-    rows = documents.select("doc_id", "text").join(sample, "doc_id").withColumn("_shard", F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)))
+    groups = max(1, -(-min(known.count(), max_documents) // GROUP_DOCUMENTS))
+    rows = documents.select("doc_id", "text").join(sample, "doc_id").withColumn("_shard", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
 
     def learn(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values(["doc_id", "text"]).sample(frac=1, random_state=7)
@@ -97,7 +100,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     learned = rows.groupBy("_shard").applyInPandas(learn, "coordinate long, z double, n double, w double")
     merged = learned.groupBy("coordinate").agg(F.sum("z").alias("z"), F.sum("n").alias("n"), F.avg("w").alias("w")).toArrow().sort_by("coordinate")
     coordinates, z, n, w = (merged.column(c).to_numpy() for c in ("coordinate", "z", "n", "w"))
-    weights = _weights(z, n, alpha, beta, l1 * AGREEMENT * SHARDS)
+    weights = _weights(z, n, alpha, beta, l1 * (1 + AGREEMENT * (groups - 1)))
     own = (coordinates != BIAS) & (weights != 0)
     return SparseWeights(coordinates[own], weights[own], float(w[coordinates == BIAS].sum()))
 

@@ -77,6 +77,19 @@ def test_classifiers_separate_held_out_texts(spark):
     assert all((r.score >= 0.3) == (r.doc_id % 2 == 0) for r in scores)
 
 
+def test_insults_of_a_rare_language_are_learned_from_few_documents(spark):
+    # Made-up insults; a fortieth of the documents is in the second language.
+    common, rare = [f"grr{c}" for c in "abcdef"], [f"zut{c}" for c in "abcdef"]
+    texts = []
+    for i in range(4000):
+        own = words(i, 60, "éèüßk" if i % 40 < 2 else "abcdefgh")
+        insults = random.Random(i).sample(rare if i % 40 < 2 else common, 3) if i % 2 else []
+        texts.append(" ".join([own, *insults]))
+    docs, labels = frame(spark, texts), spark.range(2600).selectExpr("id doc_id", "int(id % 2) toxic")
+    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).where("doc_id >= 2600").collect()
+    assert all((r.score >= 0.7) == (r.doc_id % 2 == 1) for r in scores)
+
+
 def test_quality_learns_from_all_ids_where_passages_are_limited(spark):
     texts = [words(i, 60) if i < 200 else words(i, 60).upper().replace(" ", "!! ") for i in range(400)]
     docs, labels = frame(spark, texts), spark.range(400).selectExpr("id doc_id", "int(id < 200) quality")
