@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from martlet import __version__
 from martlet.functions.columns import event_param, has_event_param
 from martlet.operators import alarms, approx, corrections, diagnosis, funnels, items, journeys, kpis, orders, quality, scorecards, segments, session_stats, trends
-from martlet.operators.flatten import flatten_events, parse_event_date
+from martlet.operators.flatten import flatten_events
 from martlet.plans import marts, segment_update
 from martlet.schemas import DAILY_KPI_SCHEMA, ITEM_READ_SCHEMA, MONTHLY_KPI_SCHEMA
 from martlet.sources import csv_io
-from martlet.sources.events import merge_intraday, refresh_events, restated_dates, scan_events, scan_flat_source, source_state, superseding_events, table_path
+from martlet.sources.events import dates_without_shards, merge_intraday, scan_events, scan_flat_source, source_state, superseding_events, table_path, with_superseding_events
 from martlet.sources.tables import current_records, new_version_id, read_table, replaced_partitions, write_table
 from martlet.streaming import intraday
 
@@ -112,17 +112,13 @@ def merge_intraday_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def provisional_daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily KPI rows of final shards plus provisional intraday-only dates.
 
-    Merging keeps a date from one source only, so a date is provisional exactly when
-    it is an intraday date the daily export lacks; that list is one row per date.
+    A date is provisional exactly when it is an intraday date that the daily export lacks.
+    Those dates are looked up first, so the events of each source are read once.
     """
-    daily = scan_events(spark, events_path(data_dir))
-    fresh = restated_dates(scan_events(spark, events_path(data_dir, "web_events_intraday"))).join(
-        restated_dates(daily), "event_date", "left_anti"
-    )
-    prov = fresh.select(parse_event_date("event_date").alias("date"), F.lit(True).alias("provisional"))
-    mart = kpis.daily_kpi_mart(flatten_events(merge_intraday_events(spark, data_dir)))
-    out = mart.join(prov, "date", "left")
-    return out.withColumn("provisional", F.coalesce(F.col("provisional"), F.lit(False)))
+    final, intraday = (scan_flat_source(spark, events_path(data_dir, name)) for name in ("web_events", "web_events_intraday"))
+    fresh = sorted(dates_without_shards(final, intraday))
+    mart = kpis.daily_kpi_mart(flatten_events(final.unionByName(intraday.where(F.col("event_date").isin(fresh)))))
+    return mart.withColumn("provisional", F.col("date").isin([_day(date) for date in fresh]))
 
 
 def _day(shard: str) -> dt.date:
@@ -194,7 +190,7 @@ def nightly_mart_run(spark: SparkSession, data_dir: str, month: str = MONTH) ->
     final, restated, provisional = (
         scan_flat_source(spark, events_path(data_dir, name)) for name in ("web_events", "web_events_restated", "web_events_intraday")
     )
-    events = merge_intraday(refresh_events(final, restated), provisional)
+    events = with_superseding_events(final, restated, provisional)
     return marts.publish_marts(events, workspace(spark, data_dir, "published_marts"), month)
 
 

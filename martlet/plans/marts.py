@@ -196,42 +196,48 @@ def resume_mart_build(
     return _summary(spark, target)
 
 
-PUBLISHED_LOG = "_published"
-PUBLISHED_SCHEMA = "version string, folder string"
+def _mart_set(spark: SparkSession, target: str, name: str, mart_set: str) -> DataFrame:
+    return spark.read.parquet(f"{target}/{name}").where(F.col("mart_set") == mart_set).drop("mart_set")
 
 
 def published_marts(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The marts of the latest published set by name; none if nothing was published yet."""
     try:
-        log = spark.read.schema(PUBLISHED_SCHEMA).json(f"{target}/{PUBLISHED_LOG}")
+        latest = spark.read.parquet(f"{target}/published").agg(F.max("mart_set")).first()[0]
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return {}
-    latest = log.orderBy(F.desc("version")).first()
-    return {} if latest is None else {name: read_table(spark, f"{latest['folder']}/{name}") for name in MARTS}
+    return {name: _mart_set(spark, target, name, latest) for name in MARTS}
 
 
 def publish_marts(raw: DataFrame, target: str, month, comparison=None, stage_root: str | None = None) -> DataFrame:
     """Build all six marts from `raw`, check that they agree, and publish them as one set.
 
-    The new marts go to a folder of their own. Readers (see published_marts) find them
-    through one log record, written after every check has passed; if one fails, the job
-    stops and the set published before stays. Returns one row per published mart: its
-    rows, first and last period, and the sum of its sessions.
+    Each mart is a Parquet table partitioned by mart_set. The table `published`, partitioned
+    alike, gets its rows once every check has passed, and readers take the latest set found
+    there (see published_marts); if a check fails, the job stops and the set published before
+    stays. Returns those rows, one per published mart: its number of rows, first and last
+    period, and the sum of its sessions.
     """
     spark = raw.sparkSession
-    version = new_version_id()
-    folder = f"{target}/{version}"
-    _build(spark, raw, folder, month, comparison, version, MARTS, stage_root)
-    built = {name: read_table(spark, f"{folder}/{name}") for name in MARTS}
+    mart_set = new_version_id()
+
+    def store(name: str, mart: DataFrame) -> DataFrame:
+        mart.write.parquet(f"{target}/{name}/mart_set={mart_set}")
+        return _mart_set(spark, target, name, mart_set)
+
+    ev = stage_session_touches(flatten_events(raw), stage_root)
+    with ThreadPoolExecutor(max_workers=len(EVENT_MART_BUILDERS)) as pool:  # Spark runs the writes side by side
+        built = dict(zip(EVENT_MART_BUILDERS, pool.map(lambda name: store(name, EVENT_MART_BUILDERS[name](ev)), EVENT_MART_BUILDERS)))
+    scorecard = current_month_kpi_mart(built["monthly_kpi_mart"], month, comparison)
+    built["current_month_kpi_mart"] = store("current_month_kpi_mart", scorecard)
     checks = validate_marts_consistency(
         *(built[name] for name in ("daily_kpi_mart", "monthly_kpi_mart", "daily_funnel_mart", "monthly_funnel_mart", "daily_segment_mart"))
     )
     failed = [row["check"] for row in checks.where("not passed").collect()]  # one row per check
     if failed:
         raise RuntimeError(f"marts not published, these checks failed: {', '.join(sorted(failed))}")
-    spark.createDataFrame([(version, folder)], PUBLISHED_SCHEMA).coalesce(1).write.mode("append").json(f"{target}/{PUBLISHED_LOG}")
 
     def summary(name: str, mart: DataFrame) -> DataFrame:
         period = next(c for c in ("date", "month", "current_month") if c in mart.columns)
@@ -239,7 +245,9 @@ def publish_marts(raw: DataFrame, target: str, month, comparison=None, stage_roo
             F.lit(name).alias("mart"), F.count("*").alias("row_count"), F.min(period).alias("first_period"),
             F.max(period).alias("last_period"), F.coalesce(F.sum("sessions"), F.lit(0)).cast("long").alias("sessions"))
 
-    return reduce(DataFrame.unionByName, (summary(name, mart) for name, mart in built.items()))
+    rows = reduce(DataFrame.unionByName, (summary(name, mart) for name, mart in built.items()))
+    rows.coalesce(1).write.parquet(f"{target}/published/mart_set={mart_set}")  # one file, so all rows appear at once
+    return _mart_set(spark, target, "published", mart_set)
 
 
 def upsert_daily_kpi_mart(restated_raw: DataFrame, mart_root: str, dates: Iterable = ()) -> DataFrame:

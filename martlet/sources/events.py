@@ -83,6 +83,25 @@ def merge_intraday(daily: DataFrame, intraday: DataFrame) -> DataFrame:
     return final.unionByName(fresh.select(*daily.columns).withColumn("provisional", F.lit(True)))
 
 
+def _dates(rows: DataFrame) -> set[str]:
+    return {row[0] for row in restated_dates(rows).collect()}
+
+
+def dates_without_shards(final: DataFrame, provisional: DataFrame) -> set[str]:
+    """Dates (yyyyMMdd) of provisional rows that `final` lacks; only these dates are looked up in it."""
+    dates = _dates(provisional)
+    return dates - _dates(final.where(F.col("event_date").isin(sorted(dates))))
+
+
+def with_superseding_events(final: DataFrame, restated: DataFrame, provisional: DataFrame) -> DataFrame:
+    """Final rows with every re-exported date replaced, plus provisional rows of dates in neither.
+
+    The dates are looked up first, so each source's events are read once, past a short list.
+    """
+    incoming, dates = superseding_events(final, restated, (), provisional)
+    return final.where(~F.col("event_date").isin(dates)).unionByName(incoming.select(*final.columns))
+
+
 def superseding_events(
     final: DataFrame, restated: DataFrame, replaced: Iterable[str], provisional: DataFrame | None = None
 ) -> tuple[DataFrame, list[str]]:
@@ -93,12 +112,10 @@ def superseding_events(
     provisional rows) that neither of the two has any more. A date can be without events: it
     must leave the store. Dates are yyyyMMdd text, and there is one for each calendar day at most.
     """
-    dates = lambda rows: {row[0] for row in restated_dates(rows).collect()}
     within = lambda rows, wanted: rows.where(F.col("event_date").isin(sorted(wanted)))
-    incoming, taken = restated, dates(restated)
+    incoming, taken = restated, _dates(restated)
     if provisional is not None:
-        fresh = dates(provisional) - taken
-        fresh -= dates(within(final, fresh))
+        fresh = dates_without_shards(final, provisional) - taken
         incoming, taken = incoming.unionByName(within(provisional, fresh)), taken | fresh
     returned = set(replaced) - taken
     if returned:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from martlet.operators import kpis, segments
 from martlet.operators.flatten import flatten_events
 from martlet.plans import jobs, marts
-from martlet.sources.events import merge_intraday, refresh_events, scan_events, scan_flat_source, source_state
+from martlet.sources.events import merge_intraday, refresh_events, scan_events, scan_flat_source, source_state, with_superseding_events
 from martlet.sources.tables import commits, current_records
 from tests.compare import assert_same_rows
+from tests.plans_text import plan_text
 
 
 def rows(df):
@@ -108,3 +109,20 @@ def test_mart_job_stores_what_it_returns(spark, data_dir):
     records = current_records(spark, jobs.workspace(spark, folder, "reporting_marts/daily_kpi_mart"))
     assert len(records) == 1 and records[0]["rows"] == len(got)
     assert_same_rows(got, rows(jobs.daily_mart(spark, folder)), ["date"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_combined_sources_equal_refresh_then_merge_and_are_read_once(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
+    final, restated, live = (scan_flat_source(spark, jobs.events_path(folder, name)) for name in ("web_events", "web_events_restated", "web_events_intraday"))
+    events = with_superseding_events(final, restated, live)
+    assert plan_text(events).count("Scan parquet") <= 2 * 3  # each scan is listed in the tree and in the details
+    expected = merge_intraday(refresh_events(final, restated), live)
+    assert_same_rows(rows(kpis.daily_kpi_mart(flatten_events(events))), rows(kpis.daily_kpi_mart(flatten_events(expected))), ["date"])
+    provisional = jobs.provisional_daily_kpi(spark, folder)
+    assert plan_text(provisional).count("Scan parquet") <= 2 * 2
+    merged = merge_intraday(final, live)
+    flags = {r["event_date"] for r in rows(merged.where("provisional").select("event_date").distinct())}
+    got = rows(provisional)
+    assert {r["date"].strftime("%Y%m%d") for r in got if r["provisional"]} == flags
+    assert_same_rows([{k: v for k, v in r.items() if k != "provisional"} for r in got], rows(kpis.daily_kpi_mart(flatten_events(merged))), ["date"])
